@@ -113,9 +113,8 @@ def rows_before_outputs(spec: FeedSpec, lines: DataFrame, selected: bool = False
     return df
 
 
-def run_feed(spec: FeedSpec, lines: DataFrame, selected: bool = False) -> DataFrame:
-    """Convert the spec's files of ``lines`` (raw ``report_lines`` rows)."""
-    df = rows_before_outputs(spec, lines, selected)
+def project_rows(spec: FeedSpec, df: DataFrame) -> DataFrame:
+    """The output stage: fan out, drop single outputs, conform to the facts."""
     if not spec.facts:
         if spec.project is None:
             return df
@@ -128,3 +127,13 @@ def run_feed(spec: FeedSpec, lines: DataFrame, selected: bool = False) -> DataFr
         return conform_facts(df.withColumns(dict(overrides)), leading=spec.keys)
     df = fan_out(df, outputs, types=FACT_TYPES)
     return conform_facts(df.withColumns(constants), leading=spec.keys)
+
+
+def run_feed(spec: FeedSpec, lines: DataFrame, selected: bool = False, prepared: bool = False) -> DataFrame:
+    """Convert the spec's files of ``lines`` (raw ``report_lines`` rows).
+
+    With ``prepared`` the rows have already been through the stages before
+    the output, and only the output stage runs.
+    """
+    df = lines if prepared else rows_before_outputs(spec, lines, selected)
+    return project_rows(spec, df)
