@@ -45,8 +45,11 @@ def tokenize(text: Column | str, sep: str) -> Column:
     """Split a line on the first character of ``sep``, honouring quotes."""
     t = as_col(text)
     s = sep[:1]
+    # Lines without a quote take the plain split (no regex backtracking);
+    # only quoted lines pay for the field pattern.
+    plain = F.split(t, F.lit(_java_char(s)), -1)
     raw = F.regexp_extract_all(F.concat(F.lit(s), t), F.lit(_field_pattern(s)), 1)
-    fields = F.when(t.contains('"'), F.transform(raw, _unquote)).otherwise(raw)
+    fields = F.when(t.contains('"'), F.transform(raw, _unquote)).otherwise(plain)
     return F.when(t.isNull(), F.lit(None)).when(t == "", F.array().cast("array<string>")).otherwise(fields)
 
 

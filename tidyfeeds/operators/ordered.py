@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tidyfeeds.functions.text import contains_any, trim_java
+from tidyfeeds.session import checkpoint_dir
 from tidyfeeds.sources.landing import block_of
 
 BLOCK = "_block"
@@ -195,6 +196,7 @@ def global_rank(df: DataFrame, order_cols: Sequence[str], output: str = "rank")
     partition plus the row counts of all earlier partitions (one small row
     per partition).
     """
+    checkpoint_dir(df.sparkSession)
     mask = (1 << 33) - 1
     ordered = (df.orderBy(*order_cols)
                .withColumn("_mid", F.monotonically_increasing_id())

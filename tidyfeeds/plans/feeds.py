@@ -142,16 +142,17 @@ ANAC_SECTION_SKIP = ("Discriminação", "INFRAERO", "Movimento", "CABOTAGEM", "S
 
 
 def anac_section_rows(lines: DataFrame, stem: str = "anac_mensal", label: int = 1,
-                      keep_all: bool = False) -> DataFrame:
+                      keep_all: bool = False, current: bool = False) -> DataFrame:
     """Current lines of outlined sheets with their section classes carried down."""
     spec = FeedSpec(name="anac_sections", stem=stem, skip_words=ANAC_SECTION_SKIP,
                     fields=lambda: {"label": f(label)})
-    df = prepare_lines(spec, lines)
+    df = prepare_lines(spec, lines, current)
     return flatten_sections(df, "label", keep_all=keep_all)
 
 
-def feed_anac_sections(lines: DataFrame) -> DataFrame:
-    df = anac_section_rows(lines)
+def feed_anac_sections(lines: DataFrame, current: bool = False) -> DataFrame:
+    """One domestic and one international regular-traffic row per airport."""
+    df = anac_section_rows(lines, current=current)
     arrivals, departures = count(2), count(4)
     dom = F.col("domestic") == "dom"
     intl = F.col("domestic") == "int"
@@ -178,7 +179,8 @@ def feed_anac_sections(lines: DataFrame) -> DataFrame:
 ANAC_TOTALS_COLUMNS = ("fullname", "type", "icao", "iata", "name", "totdom", "totint", "tottot")
 
 
-def anac_totals_rows(lines: DataFrame) -> DataFrame:
+def anac_totals_rows(lines: DataFrame, current: bool = False, stems: tuple[str, ...] = ("anac_mensal", "anac_2015")
+                     ) -> DataFrame:
     """Per-line totals of both outline layouts, before merging per airport.
 
     The 2014 layout has its label in field 1 and the total in field 6; the
@@ -186,8 +188,11 @@ def anac_totals_rows(lines: DataFrame) -> DataFrame:
     names the regulator.
     """
     parts = []
-    for stem, label, total, drop_contains in (("anac_mensal", 1, 6, ()), ("anac_2015", 0, 5, ("ANAC",))):
-        df = anac_section_rows(lines, stem, label)
+    layouts = (("anac_mensal", 1, 6, ()), ("anac_2015", 0, 5, ("ANAC",)))
+    for stem, label, total, drop_contains in layouts:
+        if stem not in stems:
+            continue
+        df = anac_section_rows(lines, stem, label, current=current)
         label_text = trim_java("label")
         dropped = label_text == "NACIONAL"
         for word in drop_contains:
@@ -201,12 +206,15 @@ def anac_totals_rows(lines: DataFrame) -> DataFrame:
             F.when(F.col("domestic") == "int", value).alias("totint"),
             F.lit(None).cast("double").alias("tottot"),
         ))
-    return parts[0].unionByName(parts[1])
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
-def feed_anac_totals(lines: DataFrame) -> DataFrame:
+def feed_anac_totals(lines: DataFrame, current: bool = False) -> DataFrame:
     """Seven text columns per airport: the last non-empty value of each."""
-    rows = anac_totals_rows(lines)
+    rows = anac_totals_rows(lines, current)
     merged = coalesce_by_key(rows, ["fullname", "icao"], ["name", "totdom", "totint", "tottot"])
     return merged.select(
         "fullname", F.lit("airport").alias("type"), "icao", F.lit("").alias("iata"),
@@ -398,9 +406,10 @@ MX_AIRPORTS_DOMESTIC = _mx_airports_pass("domestic", "totdom", "INTERNATIONAL")
 MX_AIRPORTS_INTERNATIONAL = _mx_airports_pass("international", "totint", "DOMESTIC")
 
 
-def feed_mx_airports(lines: DataFrame) -> DataFrame:
+def feed_mx_airports(lines: DataFrame, current: bool = False) -> DataFrame:
     """Both passes (domestic and international) over the monthly airport sheets."""
-    return run_feed(MX_AIRPORTS_DOMESTIC, lines).unionByName(run_feed(MX_AIRPORTS_INTERNATIONAL, lines))
+    return (run_feed(MX_AIRPORTS_DOMESTIC, lines, current)
+            .unionByName(run_feed(MX_AIRPORTS_INTERNATIONAL, lines, current)))
 
 
 # ---------------------------------------------------------------- Germany
@@ -475,11 +484,11 @@ def destatis_international(arrival: bool, countries: bool) -> FeedSpec:
 # ---------------------------------------------------------------- other publishers
 
 
-def feed_dgca(lines: DataFrame, year: int | None = None) -> DataFrame:
+def feed_dgca(lines: DataFrame, year: int | None = None, current: bool = False) -> DataFrame:
     """Monthly airline passengers; ``year`` defaults to the path's validity year."""
-    spec = FeedSpec(name="dgca", stem="dgca_airlines",
+    spec = FeedSpec(name="dgca", stem="dgca_airlines", require_layout=year is None,
                     keep_words=tuple(m.upper() for m in MONTHS))
-    df = prepare_lines(spec, lines)
+    df = prepare_lines(spec, lines, current)
     return df.select(
         "fullname", "line_no",
         F.lit("airline").alias("type"),
@@ -568,11 +577,14 @@ KAC = FeedSpec(
 
 # ---------------------------------------------------------------- sales reports
 
+# Summary lines and the header line of the sales reports.
+SEGMENT_SALES_SKIP = ("Average", "Total", "Route")
+
 SEGMENT_SALES_COLUMNS = ("path", "line_no", "region", "origin", "destination", "date", "pax", "tkt",
                          "avg", "fee", "fee_percentage", "total")
 
 
-def feed_segment_sales(lines: DataFrame) -> DataFrame:
+def feed_segment_sales(lines: DataFrame, current: bool = False) -> DataFrame:
     """Daily route sales: region filled down, route split, typed columns."""
     from tidyfeeds.functions.dates import normalize_date
 
@@ -582,12 +594,12 @@ def feed_segment_sales(lines: DataFrame) -> DataFrame:
         use_path_info=False,
         require_layout=False,
         separator="\t",
-        skip_words=("Average", "Total", "Route"),
+        skip_words=SEGMENT_SALES_SKIP,
         fields=lambda: {"region": f(0)},
         fill_down=("region",),
         facts=False,
     )
-    df = run_feed(spec, lines)
+    df = run_feed(spec, lines, current)
     route = split_field(f(1), ["origin", "destination"], "-")
     return df.select(
         "path", "line_no", "region", route["origin"].alias("origin"), route["destination"].alias("destination"),
@@ -601,12 +613,12 @@ def feed_segment_sales(lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- slices and dimensions
 
 
-def feed_albatross_slice(lines: DataFrame, year: int = 2013) -> DataFrame:
+def feed_albatross_slice(lines: DataFrame, year: int = 2013, current: bool = False) -> DataFrame:
     """Ten fixed text fields plus one year's total, domestic, international and other."""
     if not 2007 <= year <= 2013:
         raise ValueError(f"year must be within 2007-2013, got {year}")
-    spec = FeedSpec(name="albatross_slice", source="Albatross", separator="^")
-    df = prepare_lines(spec, lines)
+    spec = FeedSpec(name="albatross_slice", source="Albatross", separator="^", require_layout=False)
+    df = prepare_lines(spec, lines, current)
     base = albatross_year_offset(year)
     return df.select(
         "fullname", "line_no", *[f(i).alias(f"f{i}") for i in range(10)],
@@ -620,10 +632,10 @@ PLACE_FIELDS = (("iata_code", 0), ("icao_code", 1), ("faa_code", 2), ("geoname_i
                 ("location_type", 41))
 
 
-def _ref_lines(lines: DataFrame, file: str, skip: tuple[str, ...] = ()) -> DataFrame:
-    spec = FeedSpec(name=file, name_regex=rf"(^|/){file.replace('.', '[.]')}$", separator="^",
-                    skip_words=skip, require_layout=True)
-    return prepare_lines(spec, lines)
+def _ref_lines(lines: DataFrame, file: str, skip: tuple[str, ...] = (), current: bool = False) -> DataFrame:
+    spec = FeedSpec(name=file, name_regex=rf"^{file.replace('.', '[.]')}$", separator="^",
+                    skip_words=skip, require_layout=False)
+    return prepare_lines(spec, lines, current)
 
 
 def as_of_bounds(as_of: str | None) -> tuple[Column, Column]:
@@ -634,10 +646,10 @@ def as_of_bounds(as_of: str | None) -> tuple[Column, Column]:
     return start, F.last_day(start)
 
 
-def places_valid(lines: DataFrame, as_of: str | None = None) -> DataFrame:
+def places_valid(lines: DataFrame, as_of: str | None = None, current: bool = False) -> DataFrame:
     from tidyfeeds.operators.filters import valid_through
 
-    df = _ref_lines(lines, "places_ref.csv", ("iata_code",))
+    df = _ref_lines(lines, "places_ref.csv", ("iata_code",), current)
     start, end = as_of_bounds(as_of)
     return df.filter(valid_through(f(13), f(14), start, end))
 
@@ -646,32 +658,36 @@ def _places(df: DataFrame) -> DataFrame:
     return df.select("line_no", *[f(i).alias(n) for n, i in PLACE_FIELDS])
 
 
-def dim_airports(lines: DataFrame, as_of: str | None = None) -> DataFrame:
+def dim_airports(lines: DataFrame, as_of: str | None = None, current: bool = False) -> DataFrame:
+    """Airports valid through the month ``as_of``: 15 text columns."""
     from tidyfeeds.operators.filters import is_airport
 
-    df = places_valid(lines, as_of)
+    df = places_valid(lines, as_of, current)
     return _places(df.filter(is_airport(f(10), f(11), f(41))))
 
 
-def dim_cities(lines: DataFrame, as_of: str | None = None) -> DataFrame:
+def dim_cities(lines: DataFrame, as_of: str | None = None, current: bool = False) -> DataFrame:
+    """Cities (location type C) valid through the month ``as_of``."""
     from tidyfeeds.operators.filters import is_city
 
-    df = places_valid(lines, as_of)
+    df = places_valid(lines, as_of, current)
     return _places(df.filter(is_city(f(41))))
 
 
-def dim_airlines(lines: DataFrame, as_of: str | None = None) -> DataFrame:
+def dim_airlines(lines: DataFrame, as_of: str | None = None, current: bool = False) -> DataFrame:
+    """Codes and names of airlines valid through the month ``as_of``."""
     from tidyfeeds.operators.filters import valid_through
 
-    df = _ref_lines(lines, "airlines_ref.csv", ("3char_code",))
+    df = _ref_lines(lines, "airlines_ref.csv", ("3char_code",), current)
     start, end = as_of_bounds(as_of)
     df = df.filter(valid_through(f(2), f(3), start, end))
     return df.select("line_no", f(5).alias("iata_code"), f(4).alias("icao_code"), f(6).alias("num_code"),
                      f(7).alias("name"))
 
 
-def dim_countries(lines: DataFrame) -> DataFrame:
-    df = _ref_lines(lines, "countries_ref.csv")
+def dim_countries(lines: DataFrame, current: bool = False) -> DataFrame:
+    """The four country fields of every line, header included."""
+    df = _ref_lines(lines, "countries_ref.csv", current=current)
     names = ("country_code", "country_name", "continent_code", "continent_name")
     return df.select("line_no", *[f(i).alias(n) for i, n in enumerate(names)])
 
@@ -679,14 +695,17 @@ def dim_countries(lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- registry
 
 
-def _spec_feed(spec: FeedSpec) -> Callable[[DataFrame], DataFrame]:
-    return lambda lines: run_feed(spec, lines)
+def _spec_feed(spec: FeedSpec) -> Callable[..., DataFrame]:
+    def convert(lines: DataFrame, current: bool = False) -> DataFrame:
+        return run_feed(spec, lines, current)
+    convert.__doc__ = f"Run the {spec.name} spec over report lines."
+    return convert
 
 
 # Conversions by the spec names of the feed manifest.  Each takes the raw
 # line table and returns fact rows (the 52 columns, extra keys first and
 # line_no last) or, for a few, the feed's own columns.
-FEEDS: dict[str, Callable[[DataFrame], DataFrame]] = {
+FEEDS: dict[str, Callable[..., DataFrame]] = {
     "aci": _spec_feed(ACI),
     "acsa": _spec_feed(ACSA),
     "albatross_years": _spec_feed(ALBATROSS),

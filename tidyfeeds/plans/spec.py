@@ -80,10 +80,18 @@ def select_files(spec: FeedSpec, lines: DataFrame) -> DataFrame:
     return files_where(lines, spec.source, spec.stem, spec.name_regex)
 
 
-def prepare_lines(spec: FeedSpec, lines: DataFrame, selected: bool = False) -> DataFrame:
-    """Stages up to the named fields (no fill-down, no outputs)."""
-    df = lines if selected else select_files(spec, lines)
-    df = current_lines(df, with_path_info=spec.use_path_info, matched_only=spec.require_layout)
+def prepare_lines(spec: FeedSpec, lines: DataFrame, current: bool = False) -> DataFrame:
+    """Stages up to the named fields (no fill-down, no outputs).
+
+    ``lines`` are raw ``report_lines`` rows, or with ``current`` rows that
+    already went through ``current_lines(..., with_path_info=True)`` (as
+    staged once for a whole manifest run).
+    """
+    df = select_files(spec, lines)
+    if not current:
+        df = current_lines(df, with_path_info=spec.use_path_info, matched_only=spec.require_layout)
+    elif spec.use_path_info and spec.require_layout:
+        df = df.filter(F.col("matched"))
     df = drop_lines_containing(df, spec.skip_words)
     if spec.skip_blank:
         df = drop_blank_lines(df)
@@ -97,9 +105,9 @@ def prepare_lines(spec: FeedSpec, lines: DataFrame, selected: bool = False) -> D
     return df
 
 
-def rows_before_outputs(spec: FeedSpec, lines: DataFrame, selected: bool = False) -> DataFrame:
+def rows_before_outputs(spec: FeedSpec, lines: DataFrame, current: bool = False) -> DataFrame:
     """All stages before the projection: the feed's working rows."""
-    df = prepare_lines(spec, lines, selected)
+    df = prepare_lines(spec, lines, current)
     if spec.unpivot is not None:
         df = spec.unpivot(df)
     if spec.transform is not None:
@@ -129,11 +137,12 @@ def project_rows(spec: FeedSpec, df: DataFrame) -> DataFrame:
     return conform_facts(df.withColumns(constants), leading=spec.keys)
 
 
-def run_feed(spec: FeedSpec, lines: DataFrame, selected: bool = False, prepared: bool = False) -> DataFrame:
-    """Convert the spec's files of ``lines`` (raw ``report_lines`` rows).
+def run_feed(spec: FeedSpec, lines: DataFrame, current: bool = False, prepared: bool = False) -> DataFrame:
+    """Convert the spec's files of ``lines`` (raw ``report_lines`` rows, or
+    current lines with ``current``).
 
     With ``prepared`` the rows have already been through the stages before
     the output, and only the output stage runs.
     """
-    df = lines if prepared else rows_before_outputs(spec, lines, selected)
+    df = lines if prepared else rows_before_outputs(spec, lines, current)
     return project_rows(spec, df)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tidyfeeds.functions.paths import (
     PATH_INFO_FIELDS,
     name_starts_with,
+    normalized_file_name,
     path_info,
     source_segment,
 )
@@ -65,7 +66,7 @@ def files_where(lines: DataFrame, source: str | None = None, stem: str | None =
     """Keep lines of files from one publisher folder and/or with a name stem.
 
     A stem matches when the file name starts with it once spaces and '+'
-    become '_'.
+    become '_'; ``name_regex`` is searched in that normalized file name.
     """
     cond = F.lit(True)
     if source is not None:
@@ -73,7 +74,7 @@ def files_where(lines: DataFrame, source: str | None = None, stem: str | None =
     if stem is not None:
         cond = cond & name_starts_with("path", stem)
     if name_regex is not None:
-        cond = cond & F.col("path").rlike(name_regex)
+        cond = cond & normalized_file_name("path").rlike(name_regex)
     return lines.filter(cond)
 
 
