@@ -189,10 +189,10 @@ def filter_by_code_length(spark: SparkSession, root: str) -> DataFrame:
 def filter_outputs(spark: SparkSession, root: str) -> DataFrame:
     """One record per filled destination cell of the domestic matrix."""
     df = _feed_lines(spark, root, fd.DESTATIS_DOMESTIC)
-    outs = [{"col": F.lit(n), "value": _count(f(pos), " "), "_keep": fd.matrix_cell_present(f(pos))}
-            for n, pos in enumerate(fd.DESTATIS_DOMESTIC_FIELDS, start=1)]
+    outs = [{"col": F.lit(n), "cell": f(pos)} for n, pos in enumerate(fd.DESTATIS_DOMESTIC_FIELDS, start=1)]
     out = fan_out_op(df.select("path", "line_no", "tokens"), outs)
-    return out.select("path", "line_no", F.col("col").cast("int"), "value")
+    out = out.filter(fd.matrix_cell_present(F.col("cell")))
+    return out.select("path", "line_no", F.col("col").cast("int"), _count(F.col("cell"), " ").alias("value"))
 
 
 def _places_lines(spark: SparkSession, root: str) -> DataFrame:

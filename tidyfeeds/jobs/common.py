@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyfeeds.operators.lines import tokenize_lines
+from tidyfeeds.session import scratch_path
 from tidyfeeds.sources.landing import current_lines, files_where, report_lines
 
 
@@ -21,3 +22,16 @@ def current(spark: SparkSession, root: str, source: str | None = None, stem: str
     lines = files_where(report_lines(spark, root), source, stem, name_regex)
     df = current_lines(lines, with_path_info=path_info, matched_only=matched_only)
     return tokenize_lines(df) if tokens else df
+
+
+def staged_current_lines(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Current lines of all files with their provenance, written once.
+
+    Jobs that run many feeds read this table instead of reducing the raw
+    deliveries once per feed; it is written to the shared checkpoint folder,
+    which also cuts the lineage.
+    """
+    target = target or scratch_path(spark, "current-lines")
+    current_lines(report_lines(spark, root), with_path_info=True, matched_only=False) \
+        .write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

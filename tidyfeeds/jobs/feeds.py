@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidyfeeds.jobs.common import staged_current_lines
 from tidyfeeds.operators.ordered import global_rank
 from tidyfeeds.plans import feeds as fd
 from tidyfeeds.plans.spec import FeedSpec, rows_before_outputs, run_feed
@@ -198,11 +199,41 @@ def conform_facts(spark: SparkSession, root: str) -> DataFrame:
     return conform(rows, {"no_such_column": F.lit(1)})
 
 
+# The conversion behind each fact feed job, taking report lines.
+FACT_FEED_CONVERSIONS: dict[str, Callable[..., DataFrame]] = {
+    "feed_aci": fd.FEEDS["aci"],
+    "feed_acsa": fd.FEEDS["acsa"],
+    "feed_albatross_years": fd.FEEDS["albatross_years"],
+    "feed_anac_flat": fd.FEEDS["anac_flat"],
+    "feed_anac_sections": fd.FEEDS["anac_sections"],
+    "feed_btre_domestic": fd.FEEDS["btre_domestic"],
+    "feed_btre_airport_pairs": fd.FEEDS["btre_airport_pairs"],
+    "feed_btre_country_airline": fd.FEEDS["btre_country_airline"],
+    "feed_bts_t100": fd.FEEDS["bts_t100"],
+    "feed_bts_db1b": fd.FEEDS["bts_db1b"],
+    "feed_clac": fd.FEEDS["clac"],
+    "feed_destatis_domestic": fd.FEEDS["destatis_domestic"],
+    "feed_destatis_airports": fd.FEEDS["destatis_airports_dep"],
+    "feed_destatis_countries": fd.FEEDS["destatis_countries_dep"],
+    "feed_dhmi": fd.FEEDS["dhmi"],
+    "feed_icao": fd.FEEDS["icao"],
+    "feed_indonesia": fd.FEEDS["indonesia"],
+    "feed_kac": fd.FEEDS["kac"],
+    "feed_mx_city_pairs": fd.FEEDS["mx_city_pairs_nac"],
+    "feed_mx_airports": fd.FEEDS["mx_airports"],
+}
+
+
 def conform_all_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Every fact feed appended into one table, tagged with the feed's name."""
+    """Every fact feed appended into one table, tagged with the feed's name.
+
+    The deliveries are reduced to current lines once and every feed reads
+    that staged table.
+    """
+    staged = staged_current_lines(spark, root)
     out = None
-    for name, job in FACT_FEED_JOBS.items():
-        rows = job(spark, root).select(F.lit(name).alias("feed"), *FACT_COLUMNS, "line_no")
+    for name, convert in FACT_FEED_CONVERSIONS.items():
+        rows = convert(staged, current=True).select(F.lit(name).alias("feed"), *FACT_COLUMNS, "line_no")
         out = rows if out is None else out.unionByName(rows)
     return out
 

@@ -438,18 +438,20 @@ def matrix_cell_present(c: Column) -> Column:
     return t.isNotNull() & (t != "") & (t != "-")
 
 
-def destatis_outputs(positions, measure: str, extra: dict | None = None) -> list[dict]:
-    outs = []
-    for n, pos in enumerate(positions, start=1):
-        out = {
-            "col": F.lit(n),
-            "destination_airport_name": F.lit(DESTATIS_AIRPORTS[n - 1]),
-            measure: count(pos, " "),
-            "_keep": matrix_cell_present(f(pos)),
-        }
-        out.update(extra or {})
-        outs.append(out)
-    return outs
+def destatis_outputs(positions) -> list[dict]:
+    """One output per matrix column: its number, airport and raw cell."""
+    return [
+        {"col": F.lit(n), "destination_airport_name": F.lit(DESTATIS_AIRPORTS[n - 1]), "_cell": f(pos)}
+        for n, pos in enumerate(positions, start=1)
+    ]
+
+
+def destatis_measure(measure: str) -> Callable[[], dict]:
+    return lambda: {measure: parse_count(F.col("_cell"), " ").cast("double")}
+
+
+def destatis_keep() -> Column:
+    return matrix_cell_present(F.col("_cell"))
 
 
 DESTATIS_DOMESTIC = FeedSpec(
@@ -459,7 +461,9 @@ DESTATIS_DOMESTIC = FeedSpec(
     skip_words=DESTATIS_SKIP,
     constants={"paxtype": "airportpair", "paxsource": "Destatis", "segment": False},
     fields=lambda: {"origin_airport_name": trim_java(f(0))},
-    outputs=lambda: destatis_outputs(DESTATIS_DOMESTIC_FIELDS, "totdom"),
+    outputs=lambda: destatis_outputs(DESTATIS_DOMESTIC_FIELDS),
+    after_outputs=destatis_measure("totdom"),
+    keep_output=destatis_keep,
     keys=("col",),
 )
 
@@ -476,7 +480,9 @@ def destatis_international(arrival: bool, countries: bool) -> FeedSpec:
         constants={"paxtype": "airportpair", "paxsource": "Destatis"},
         fields=lambda: {origin: trim_java(f(0))},
         drop_rows=lambda: ~F.coalesce(kind_ok(F.char_length(F.col(origin))), F.lit(False)),
-        outputs=lambda: destatis_outputs(DESTATIS_INTERNATIONAL_FIELDS, "arrtot" if arrival else "deptot"),
+        outputs=lambda: destatis_outputs(DESTATIS_INTERNATIONAL_FIELDS),
+        after_outputs=destatis_measure("arrtot" if arrival else "deptot"),
+        keep_output=destatis_keep,
         keys=("col",),
     )
 

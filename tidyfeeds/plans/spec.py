@@ -45,6 +45,8 @@ class FeedSpec:
 
     ``outputs`` returns one mapping per output record of a line (fan-out);
     keys are fact columns or extra ``keys``; ``_keep`` drops one record.
+    ``after_outputs`` and ``keep_output`` are evaluated on each output
+    record, after the fan-out.
     With ``facts=False`` the result of the stages is passed to ``project``
     instead of the fact schema.
     """
@@ -68,6 +70,8 @@ class FeedSpec:
     drop_rows: Callable[[], Column] | None = None
     constants: Mapping[str, object] = field(default_factory=dict)
     outputs: Callable[[], Sequence[Mapping[str, Column]]] | None = None
+    after_outputs: ColumnMap | None = None
+    keep_output: Callable[[], Column] | None = None
     keys: tuple[str, ...] = ()
     facts: bool = True
     project: Callable[[DataFrame], DataFrame] | None = None
@@ -134,6 +138,12 @@ def project_rows(spec: FeedSpec, df: DataFrame) -> DataFrame:
         overrides.update(outputs[0])
         return conform_facts(df.withColumns(dict(overrides)), leading=spec.keys)
     df = fan_out(df, outputs, types=FACT_TYPES)
+    # Columns computed once per output record (after the fan-out), so a
+    # parse rule is compiled once instead of once per output.
+    if spec.after_outputs is not None:
+        df = df.withColumns(dict(spec.after_outputs()))
+    if spec.keep_output is not None:
+        df = df.filter(F.coalesce(spec.keep_output(), F.lit(False)))
     return conform_facts(df.withColumns(constants), leading=spec.keys)
 
 

@@ -12,7 +12,7 @@ Scale notes
   back on ``(path, delivered_at)``; adaptive execution broadcasts it when the
   measured size is small and otherwise plans a sort-merge join that splits a
   skewed file's partition.
-* Repeated lines are removed with one shuffle keyed by ``(path, _block)``,
+* Repeated lines (whole copies) are removed with one shuffle keyed by ``(path, _block)``,
   where ``_block`` is a fixed-width range of ``line_no``.  The same
   partitioning serves the ordered operators later (fill-down, numbering), so
   a file holding a tenth of all lines is spread over many tasks instead of
@@ -102,6 +102,6 @@ def current_lines(lines: DataFrame, with_path_info: bool = False,
             latest = latest.filter(F.col("matched"))
     kept = lines.join(latest, ["path", "delivered_at"], "inner")
     kept = kept.withColumn("_block", block_of("line_no"))
-    return kept.repartition("path", "_block").dropDuplicates(
-        ["path", "_block", "line_no", "delivered_at"]
-    )
+    # Rows equal in (path, delivered_at, line_no) are whole copies, so a
+    # distinct over all columns removes them with a hash aggregate.
+    return kept.repartition("path", "_block").distinct()
