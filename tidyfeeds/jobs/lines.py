@@ -165,3 +165,113 @@ def repeated_line_quarantine(spark: SparkSession, root: str, target: str | None
     target = target or scratch_path(spark, "quarantine")
     repeated_lines(report_lines(spark, root)).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) of the jobs above, over views named after the
+# landing tables.  The tests run it beside the Spark job on small tables and
+# compare the rows.
+
+# The current lines of every path: its latest delivery, each line once.
+CURRENT_LINES_CTE = """
+latest AS (SELECT path, max(delivered_at) AS delivered_at FROM report_lines GROUP BY path),
+cur AS (SELECT DISTINCT r.path, r.sheet, r.line_no, r.text, r.delivered_at
+        FROM report_lines r JOIN latest l ON r.path = l.path AND r.delivered_at = l.delivered_at)
+"""
+
+# Java whitespace (Character.isWhitespace) as an RE2 class; U+00A0 is not in it.
+JAVA_WHITESPACE_CLASS = (r"[\t\n\x0B\f\r\x1C-\x20\x{1680}\x{2000}-\x{2006}"
+                         r"\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]")
+
+SOURCE_SEGMENT_SQL = r"regexp_extract(path, '^[0-9]{4}/[0-9]{2}/([^/]+)/', 1)"
+
+# The five path layouts in the order they are tried, each anchored at the end
+# of the path: (unit, regex with the groups capture year, capture month, source,
+# [folder,] validity year, [month or quarter,] file).
+PATH_LAYOUTS_SQL = (
+    ("month", r"([0-9]{4})/([0-9]{2})/([A-Za-z0-9_-]+)/([0-9]{4})/([0-9]{2})/([A-Za-z0-9_. -]+)$", False),
+    ("year", r"([0-9]{4})/([0-9]{2})/([A-Za-z0-9_-]+)/([0-9]{4})/([A-Za-z0-9_. -]+)$", False),
+    ("month", r"([0-9]{4})/([0-9]{2})/([A-Za-z0-9_-]+)/([A-Za-z0-9_-]+)/([0-9]{4})/([0-9]{2})/([A-Za-z0-9_. -]+)$",
+     True),
+    ("year", r"([0-9]{4})/([0-9]{2})/([A-Za-z0-9_-]+)/([A-Za-z0-9_-]+)/([0-9]{4})/([A-Za-z0-9_. -]+)$", True),
+    ("quarter", r"([0-9]{4})/([0-9]{2})/([A-Za-z0-9_-]+)/([A-Za-z0-9_-]+)/([0-9]{4})/Q([0-9])/([A-Za-z0-9_. -]+)$",
+     True),
+)
+
+
+def _layout_branch(order: int, unit: str, regex: str, has_folder: bool) -> str:
+    def g(i: int) -> str:
+        return f"regexp_extract(path, '{regex}', {i})"
+
+    year_g = 5 if has_folder else 4
+    n_sql = f"CAST({g(year_g + 1)} AS INTEGER)" if unit != "year" else "CAST(NULL AS INTEGER)"
+    return (f"SELECT path, {order} AS layout, {g(0)} AS fullname, "
+            f"CAST({g(1)} AS INTEGER) AS cy, CAST({g(2)} AS INTEGER) AS cm, {g(3)} AS source, "
+            f"{g(4) if has_folder else 'CAST(NULL AS VARCHAR)'} AS folder, "
+            f"CAST({g(year_g)} AS INTEGER) AS year, '{unit}' AS unit, {n_sql} AS n "
+            f"FROM paths WHERE regexp_matches(path, '{regex}')")
+
+
+# Provenance of every distinct path: the first layout that matches wins.
+PATH_INFO_CTE = (
+    "paths AS (SELECT DISTINCT path FROM report_lines),\n"
+    "hits AS (" + "\nUNION ALL ".join(_layout_branch(i, *layout) for i, layout in enumerate(PATH_LAYOUTS_SQL)) + "),\n"
+    "best AS (SELECT * FROM hits QUALIFY row_number() OVER (PARTITION BY path ORDER BY layout) = 1),\n"
+    "info AS (SELECT p.path, b.path IS NOT NULL AS matched, b.fullname,\n"
+    "  CASE WHEN b.cm BETWEEN 1 AND 12 THEN make_date(b.cy, b.cm, 1) END AS capture_date,\n"
+    "  b.source, b.folder, b.year, b.unit, b.n,\n"
+    "  CASE WHEN b.unit = 'year' THEN make_date(b.year, 1, 1)\n"
+    "       WHEN b.unit = 'month' AND b.n BETWEEN 1 AND 12 THEN make_date(b.year, b.n, 1)\n"
+    "       WHEN b.unit = 'quarter' AND b.n BETWEEN 1 AND 4 THEN make_date(b.year, 3 * b.n - 2, 1) END AS valid_from,\n"
+    "  CASE WHEN b.unit = 'year' THEN make_date(b.year, 12, 31)\n"
+    "       WHEN b.unit = 'month' AND b.n BETWEEN 1 AND 12 THEN last_day(make_date(b.year, b.n, 1))\n"
+    "       WHEN b.unit = 'quarter' AND b.n BETWEEN 1 AND 4 THEN last_day(make_date(b.year, 3 * b.n, 1)) END"
+    " AS valid_to\n"
+    "  FROM paths p LEFT JOIN best b ON p.path = b.path)\n"
+)
+
+SCAN_LINES_SQL = f"WITH {CURRENT_LINES_CTE} SELECT path, delivered_at, line_no, text FROM cur"
+
+NUMBER_LINES_SQL = f"""WITH {CURRENT_LINES_CTE}
+SELECT path, line_no, row_number() OVER (PARTITION BY path ORDER BY line_no) AS seq FROM cur"""
+
+HEAD_PER_FILE_SQL = f"""WITH {CURRENT_LINES_CTE}
+SELECT path, line_no, text FROM cur
+QUALIFY row_number() OVER (PARTITION BY path ORDER BY line_no) <= 10"""
+
+DROP_BLANK_LINES_SQL = f"""WITH {CURRENT_LINES_CTE}
+SELECT path, line_no, text FROM cur WHERE NOT regexp_full_match(text, '{JAVA_WHITESPACE_CLASS}*')"""
+
+DROP_LINES_CONTAINING_SQL = f"""WITH {CURRENT_LINES_CTE}
+SELECT path, line_no, text FROM cur
+WHERE {SOURCE_SEGMENT_SQL} = 'ACI' AND NOT (contains(text, 'CODE') OR contains(text, 'COUNTRY'))"""
+
+KEEP_LINES_CONTAINING_SQL = f"""WITH {CURRENT_LINES_CTE}
+SELECT path, line_no, text FROM cur WHERE {SOURCE_SEGMENT_SQL} = 'ACSA' AND contains(text, 'airport')"""
+
+PATH_METADATA_SQL = f"""WITH {PATH_INFO_CTE}
+SELECT path, matched, fullname, capture_date, source, folder, valid_from, valid_to FROM info"""
+
+STAMP_PROVENANCE_SQL = f"""WITH {CURRENT_LINES_CTE}, {PATH_INFO_CTE}
+SELECT c.path, c.line_no, i.fullname, i.capture_date, i.valid_from, i.valid_to
+FROM cur c JOIN info i ON c.path = i.path WHERE i.matched"""
+
+PERIOD_BOUNDS_SQL = f"""WITH {PATH_INFO_CTE}
+SELECT DISTINCT year, unit, n, valid_from AS first_day, valid_to AS last_day FROM info WHERE matched"""
+
+LATEST_DELIVERIES_SQL = """
+WITH per_path AS (SELECT path, max(delivered_at) AS latest, count(DISTINCT delivered_at) AS deliveries
+                  FROM report_lines GROUP BY path)
+SELECT p.path, p.latest, p.deliveries, count(DISTINCT r.line_no) AS lines
+FROM per_path p JOIN report_lines r ON r.path = p.path AND r.delivered_at = p.latest
+GROUP BY p.path, p.latest, p.deliveries"""
+
+LATE_DELIVERIES_SQL = f"""WITH {PATH_INFO_CTE}
+SELECT d.path, d.delivered_at, i.capture_date,
+       CAST(date_diff('day', last_day(i.capture_date), CAST(d.delivered_at AS DATE)) AS INTEGER) AS days_late
+FROM (SELECT DISTINCT path, delivered_at FROM report_lines) d JOIN info i ON d.path = i.path
+WHERE i.matched AND date_diff('day', last_day(i.capture_date), CAST(d.delivered_at AS DATE)) >= 60"""
+
+REPEATED_LINE_QUARANTINE_SQL = """
+SELECT path, delivered_at, line_no, any_value(text) AS text, count(*) AS copies
+FROM report_lines GROUP BY path, delivered_at, line_no HAVING count(*) > 1"""
