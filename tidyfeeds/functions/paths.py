@@ -15,73 +15,91 @@ from tidyfeeds.functions.text import as_col
 
 _CAPTURE = r"([0-9]{4})/([0-9]{2})/([A-Za-z0-9_-]+)/"
 _FOLDER = r"([A-Za-z0-9_-]+)/"
+_NO_FOLDER = r"()"
 _FILE = r"([A-Za-z0-9_. -]+)$"
 
-# (unit, regex, group of folder, group of validity year, group of month/quarter)
+# The five layouts in the order they are tried.  Every pattern has the same
+# seven groups: capture year, capture month, source, folder (empty when the
+# layout has none), validity year, month or quarter (empty for a year), file.
 LAYOUTS = (
-    ("month", _CAPTURE + r"([0-9]{4})/([0-9]{2})/" + _FILE, None, 4, 5),
-    ("year", _CAPTURE + r"([0-9]{4})/" + _FILE, None, 4, None),
-    ("month", _CAPTURE + _FOLDER + r"([0-9]{4})/([0-9]{2})/" + _FILE, 4, 5, 6),
-    ("year", _CAPTURE + _FOLDER + r"([0-9]{4})/" + _FILE, 4, 5, None),
-    ("quarter", _CAPTURE + _FOLDER + r"([0-9]{4})/Q([0-9])/" + _FILE, 4, 5, 6),
+    ("month", _CAPTURE + _NO_FOLDER + r"([0-9]{4})/([0-9]{2})/" + _FILE),
+    ("year", _CAPTURE + _NO_FOLDER + r"([0-9]{4})/()" + _FILE),
+    ("month", _CAPTURE + _FOLDER + r"([0-9]{4})/([0-9]{2})/" + _FILE),
+    ("year", _CAPTURE + _FOLDER + r"([0-9]{4})/()" + _FILE),
+    ("quarter", _CAPTURE + _FOLDER + r"([0-9]{4})/Q([0-9])/" + _FILE),
 )
 
+# A quarterly extract filed straight under its source (no folder); only the
+# feeds that take such files add it after the five layouts.
+QUARTER_WITHOUT_FOLDER = ("quarter", _CAPTURE + _NO_FOLDER + r"([0-9]{4})/Q([0-9])/" + _FILE)
+
+# Every layout some feed accepts, the usual five first.
+ALL_LAYOUTS = LAYOUTS + (QUARTER_WITHOUT_FOLDER,)
+
 PATH_INFO_FIELDS = (
     "matched", "fullname", "capture_date", "source", "folder",
     "valid_from", "valid_to", "valid_year", "period_unit", "period_n",
 )
 
 
-def _branch(path: Column, unit: str, regex: str, folder_g, year_g, n_g) -> Column:
-    def grp(i):
-        return F.regexp_extract(path, regex, i)
-
-    year = grp(year_g).cast("int")
-    n = grp(n_g).cast("int") if n_g else F.lit(None).cast("int")
-    if unit == "month":
-        start, end = month_bounds(year, n)
-    elif unit == "quarter":
-        start, end = quarter_bounds(year, n)
-    else:
-        start, end = year_bounds(year)
-    return F.struct(
-        F.lit(True).alias("matched"),
-        grp(0).alias("fullname"),
-        month_start(grp(1).cast("int"), grp(2).cast("int")).alias("capture_date"),
-        grp(3).alias("source"),
-        (grp(folder_g) if folder_g else F.lit(None).cast("string")).alias("folder"),
-        start.alias("valid_from"),
-        end.alias("valid_to"),
-        year.alias("valid_year"),
-        F.lit(unit).alias("period_unit"),
-        n.alias("period_n"),
-    )
-
-
-def path_info(path: Column | str) -> Column:
-    """A struct of provenance fields; ``matched`` is false when no layout fits."""
+def layout_index(path: Column | str, layouts=LAYOUTS) -> Column:
+    """1-based position of the first layout the path matches; null for none."""
     p = as_col(path)
-    unmatched = F.struct(
-        F.lit(False).alias("matched"),
-        F.lit(None).cast("string").alias("fullname"),
-        F.lit(None).cast("date").alias("capture_date"),
-        F.lit(None).cast("string").alias("source"),
-        F.lit(None).cast("string").alias("folder"),
-        F.lit(None).cast("date").alias("valid_from"),
-        F.lit(None).cast("date").alias("valid_to"),
-        F.lit(None).cast("int").alias("valid_year"),
-        F.lit(None).cast("string").alias("period_unit"),
-        F.lit(None).cast("int").alias("period_n"),
-    )
-    result = unmatched
-    for unit, regex, folder_g, year_g, n_g in reversed(LAYOUTS):
-        result = F.when(p.rlike(regex), _branch(p, unit, regex, folder_g, year_g, n_g)).otherwise(result)
-    return result
+    layout = F.lit(None).cast("int")
+    for i in reversed(range(len(layouts))):
+        layout = F.when(p.rlike(layouts[i][1]), F.lit(i + 1)).otherwise(layout)
+    return layout
+
+
+def layout_group(path: Column | str, layout: Column, i: int, layouts=LAYOUTS) -> Column:
+    """Group ``i`` of the chosen layout's pattern; null when no layout fits."""
+    pattern = F.element_at(F.array(*[F.lit(regex) for _, regex in layouts]), layout)
+    # The pattern is a column here, which the SQL function accepts.
+    return F.when(layout.isNotNull(), F.call_function("regexp_extract", as_col(path), pattern, F.lit(i)))
+
+
+LAYOUT_GROUPS = 7
+
+
+def fields_from_groups(layout: Column, groups: list[Column], layouts=LAYOUTS) -> dict[str, Column]:
+    """Provenance fields from the layout and its seven groups."""
+    unit = F.element_at(F.array(*[F.lit(u) for u, _ in layouts]), layout)
+    year = groups[5].try_cast("int")
+    n = groups[6].try_cast("int")
+    m_start, m_end = month_bounds(year, n)
+    q_start, q_end = quarter_bounds(year, n)
+    y_start, y_end = year_bounds(year)
+    return {
+        "matched": layout.isNotNull(),
+        "fullname": groups[0],
+        "capture_date": month_start(groups[1].try_cast("int"), groups[2].try_cast("int")),
+        "source": groups[3],
+        "folder": F.nullif(groups[4], F.lit("")),
+        "valid_from": F.when(unit == "month", m_start).when(unit == "quarter", q_start)
+        .when(unit == "year", y_start),
+        "valid_to": F.when(unit == "month", m_end).when(unit == "quarter", q_end)
+        .when(unit == "year", y_end),
+        "valid_year": year,
+        "period_unit": unit,
+        "period_n": n,
+    }
+
+
+def path_fields(path: Column | str, layout: Column, layouts=LAYOUTS) -> dict[str, Column]:
+    """Provenance fields of a path given its ``layout_index``, as expressions."""
+    groups = [layout_group(path, layout, i, layouts) for i in range(LAYOUT_GROUPS)]
+    return fields_from_groups(layout, groups, layouts)
+
+
+def path_info(path: Column | str, layouts=LAYOUTS) -> Column:
+    """A struct of provenance fields; ``matched`` is false when no layout fits."""
+    fields = path_fields(path, layout_index(path, layouts), layouts)
+    return F.struct(*[fields[name].alias(name) for name in PATH_INFO_FIELDS])
 
 
 def file_name(path: Column | str) -> Column:
     """The last segment of a path."""
-    return F.regexp_extract(as_col(path), r"[^/]*$", 0)
+    return F.substring_index(as_col(path), "/", -1)
 
 
 def normalized_file_name(path: Column | str) -> Column:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyfeeds.functions.dates import month_bounds, quarter_bounds, year_bounds
-from tidyfeeds.functions.paths import path_info
 from tidyfeeds.functions.text import trim_java, trim_nullable
 from tidyfeeds.jobs.common import current
 from tidyfeeds.operators.lines import drop_blank_lines as drop_blank
@@ -22,7 +21,7 @@ from tidyfeeds.operators.ordered import number_lines as number_op
 from tidyfeeds.operators.ordered import stop_at_marker as stop_op
 from tidyfeeds.plans.feeds import BTRE_DOMESTIC
 from tidyfeeds.session import scratch_path
-from tidyfeeds.sources.landing import report_lines
+from tidyfeeds.sources.landing import report_lines, with_path_fields
 
 # Days after the end of the capture month from which a delivery counts as late.
 LATE_AFTER_DAYS = 60
@@ -96,11 +95,8 @@ def _distinct_paths(spark: SparkSession, root: str) -> DataFrame:
 
 def path_metadata(spark: SparkSession, root: str) -> DataFrame:
     """Provenance of every distinct landed path (capture month, source, period)."""
-    info = path_info("path")
-    return _distinct_paths(spark, root).select(
-        "path", *[info[c].alias(c) for c in ("matched", "fullname", "capture_date", "source", "folder",
-                                             "valid_from", "valid_to")]
-    )
+    return with_path_fields(_distinct_paths(spark, root)).select(
+        "path", "matched", "fullname", "capture_date", "source", "folder", "valid_from", "valid_to")
 
 
 def stamp_provenance(spark: SparkSession, root: str) -> DataFrame:
@@ -111,11 +107,11 @@ def stamp_provenance(spark: SparkSession, root: str) -> DataFrame:
 
 def period_bounds(spark: SparkSession, root: str) -> DataFrame:
     """First and last day of every distinct validity period named by a path."""
-    info = path_info("path")
-    periods = (_distinct_paths(spark, root)
-               .select(info["matched"].alias("m"), info["valid_year"].alias("year"),
-                       info["period_unit"].alias("unit"), info["period_n"].alias("n"))
-               .filter("m").drop("m").distinct())
+    periods = (with_path_fields(_distinct_paths(spark, root))
+               .filter("matched")
+               .select(F.col("valid_year").alias("year"), F.col("period_unit").alias("unit"),
+                       F.col("period_n").alias("n"))
+               .distinct())
     y, n = F.col("year"), F.col("n")
     m_first, m_last = month_bounds(y, n)
     q_first, q_last = quarter_bounds(y, n)
@@ -141,9 +137,7 @@ def latest_deliveries(spark: SparkSession, root: str) -> DataFrame:
 def late_deliveries(spark: SparkSession, root: str, days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Deliveries that landed ``days`` or more after the end of their capture month."""
     deliveries = report_lines(spark, root).select("path", "delivered_at").distinct()
-    info = path_info("path")
-    df = deliveries.select("path", "delivered_at", info["matched"].alias("m"),
-                           info["capture_date"].alias("capture_date")).filter("m")
+    df = with_path_fields(deliveries).filter("matched")
     late = F.datediff(F.to_date("delivered_at"), F.last_day("capture_date"))
     return (df.select("path", "delivered_at", "capture_date", late.cast("int").alias("days_late"))
             .filter(F.col("days_late") >= days))

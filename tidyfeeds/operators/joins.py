@@ -1,0 +1,30 @@
+"""Joins against small per-file or configuration tables.
+
+A broadcast join ships one side to every executor, so it is only safe for
+a side whose size is known to be bounded.  ``broadcast_if_small`` counts the
+side (at most ``limit + 1`` rows are counted) and broadcasts it only below
+the limit; above it the join stays a shuffle join that adaptive execution
+can still split where keys are skewed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Most rows a side may have to be broadcast, unless the session sets
+# ``tidyfeeds.broadcast.maxRows``.  A per-file row is about a hundred bytes,
+# so the default keeps a broadcast table near 100 MB.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get("tidyfeeds.broadcast.maxRows", None)
+    return int(value) if value else MAX_BROADCAST_ROWS
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
+    limit = max_rows if max_rows is not None else broadcast_limit(df)
+    rows = df.limit(limit + 1).count()
+    return F.broadcast(df) if rows <= limit else df

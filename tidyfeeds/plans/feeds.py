@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyfeeds.functions.dates import MONTHS, month_bounds, month_number, row_period
+from tidyfeeds.functions.paths import ALL_LAYOUTS
 from tidyfeeds.functions.numbers import parse_amount, parse_count, parse_decimal, parse_grouped_count
 from tidyfeeds.functions.text import (
     first_part,
@@ -316,9 +317,12 @@ def _unquoted(i: int) -> Column:
     return remove_literals(f(i), ['"'])
 
 
+# Itinerary extracts are filed as YYYY/MM/DB1B/YYYY/Qn/file, a quarter with no
+# folder, so this feed also accepts that layout.
 BTS_DB1B = FeedSpec(
     name="bts_db1b",
     stem="db1b_market",
+    layouts=ALL_LAYOUTS,
     separator=",",
     skip_words=("ItinID",),
     constants={"paxtype": "airportpair", "paxsource": "DB1B", "segment": False},

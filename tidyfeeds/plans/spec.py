@@ -34,7 +34,8 @@ from tidyfeeds.operators.ordered import fill_down as fill_down_op
 from tidyfeeds.operators.ordered import stop_at_marker
 from tidyfeeds.operators.reshape import fan_out
 from tidyfeeds.schema import FACT_TYPES, conform_facts
-from tidyfeeds.sources.landing import current_lines, files_where
+from tidyfeeds.functions.paths import LAYOUTS
+from tidyfeeds.sources.landing import current_lines, files_where, with_path_fields
 
 ColumnMap = Callable[[], Mapping[str, Column]]
 
@@ -57,6 +58,7 @@ class FeedSpec:
     name_regex: str | None = None
     use_path_info: bool = True
     require_layout: bool = True
+    layouts: tuple = LAYOUTS
     skip_words: tuple[str, ...] = ()
     skip_blank: bool = False
     keep_words: tuple[str, ...] = ()
@@ -93,9 +95,13 @@ def prepare_lines(spec: FeedSpec, lines: DataFrame, current: bool = False) -> Da
     """
     df = select_files(spec, lines)
     if not current:
-        df = current_lines(df, with_path_info=spec.use_path_info, matched_only=spec.require_layout)
-    elif spec.use_path_info and spec.require_layout:
-        df = df.filter(F.col("matched"))
+        df = current_lines(df, with_path_info=spec.use_path_info, matched_only=spec.require_layout,
+                           layouts=spec.layouts)
+    else:
+        if spec.use_path_info and spec.layouts != LAYOUTS:
+            df = with_path_fields(df, spec.layouts)
+        if spec.use_path_info and spec.require_layout:
+            df = df.filter(F.col("matched"))
     df = drop_lines_containing(df, spec.skip_words)
     if spec.skip_blank:
         df = drop_blank_lines(df)

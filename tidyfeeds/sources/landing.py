@@ -24,11 +24,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidyfeeds.operators.joins import broadcast_if_small
 from tidyfeeds.functions.paths import (
+    LAYOUTS,
     PATH_INFO_FIELDS,
     name_starts_with,
     normalized_file_name,
-    path_info,
+    LAYOUT_GROUPS,
+    fields_from_groups,
+    layout_group,
+    layout_index,
     source_segment,
 )
 
@@ -83,8 +88,20 @@ def latest_delivery(lines: DataFrame) -> DataFrame:
     return lines.groupBy("path").agg(F.max("delivered_at").alias("delivered_at"))
 
 
+def with_path_fields(df: DataFrame, layouts=LAYOUTS) -> DataFrame:
+    """Add the provenance fields of ``path`` as columns (replacing any)."""
+    # The layout and its groups are columns of their own, so the optimizer
+    # keeps each pattern applied once per row instead of inlining it into
+    # every field that uses it.
+    df = df.withColumn("_layout", layout_index("path", layouts))
+    groups = [f"_g{i}" for i in range(LAYOUT_GROUPS)]
+    df = df.withColumns({g: layout_group("path", F.col("_layout"), i, layouts) for i, g in enumerate(groups)})
+    fields = fields_from_groups(F.col("_layout"), [F.col(g) for g in groups], layouts)
+    return df.withColumns({f: fields[f] for f in PATH_INFO_FIELDS}).drop("_layout", *groups)
+
+
 def current_lines(lines: DataFrame, with_path_info: bool = False,
-                  matched_only: bool = True) -> DataFrame:
+                  matched_only: bool = True, layouts=LAYOUTS) -> DataFrame:
     """Lines of each path's latest delivery, each line once.
 
     Adds ``_block`` (the ordering block of ``line_no``).  With
@@ -94,14 +111,16 @@ def current_lines(lines: DataFrame, with_path_info: bool = False,
     """
     latest = latest_delivery(lines)
     if with_path_info:
-        info = path_info("path")
-        latest = latest.select(
-            "path", "delivered_at", *[info[f].alias(f) for f in PATH_INFO_FIELDS]
-        )
+        latest = with_path_fields(latest, layouts)
         if matched_only:
             latest = latest.filter(F.col("matched"))
-    kept = lines.join(latest, ["path", "delivered_at"], "inner")
+    # One row per file: broadcast when the file count allows, so the lines
+    # are never shuffled for this join.
+    kept = lines.join(broadcast_if_small(latest), ["path", "delivered_at"], "inner")
     kept = kept.withColumn("_block", block_of("line_no"))
-    # Rows equal in (path, delivered_at, line_no) are whole copies, so a
-    # distinct over all columns removes them with a hash aggregate.
-    return kept.repartition("path", "_block").distinct()
+    # Rows equal in (path, delivered_at, line_no) are whole copies, so one
+    # row per key is kept.  ``_block`` is a function of ``line_no``; keeping
+    # it among the keys lets the (path, _block) partitioning serve the
+    # de-duplication and the ordered operators after it.
+    return (kept.repartition("path", "_block")
+            .dropDuplicates(["path", "_block", "delivered_at", "line_no"]))
