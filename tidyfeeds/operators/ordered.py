@@ -202,6 +202,8 @@ def global_rank(df: DataFrame, order_cols: Sequence[str], output: str = "rank")
                .withColumn("_mid", F.monotonically_increasing_id())
                .checkpoint(eager=True))
     part = F.shiftright(F.col("_mid"), 33)
+    # One row per partition of ``ordered``: bounded by the partition count,
+    # so ordering it in one task and broadcasting it is safe.
     sizes = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))

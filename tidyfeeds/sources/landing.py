@@ -24,18 +24,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyfeeds.operators.joins import broadcast_if_small
 from tidyfeeds.functions.paths import (
+    LAYOUT_GROUPS,
     LAYOUTS,
     PATH_INFO_FIELDS,
-    name_starts_with,
-    normalized_file_name,
-    LAYOUT_GROUPS,
     fields_from_groups,
     layout_group,
     layout_index,
+    name_starts_with,
+    normalized_file_name,
     source_segment,
 )
+from tidyfeeds.operators.joins import broadcast_if_small
 
 # Lines per ordering block.  A block is the unit one task orders; blocks of
 # one file are stitched together with small per-block summaries.
