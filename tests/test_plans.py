@@ -65,3 +65,10 @@ def test_streaming_ingest_equals_batch(spark, data_dir, batch_facts, tmp_path):
     facts, _ = batch_facts
     streamed = incremental.ingest_incremental(spark, f"{data_dir}/sf0.001", str(tmp_path / "stream"))
     assert normalized(streamed.collect()) == normalized(facts.collect())
+
+
+def test_missing_inputs_query_equals_the_ingest_side_output(spark, data_dir, batch_facts):
+    _, out = batch_facts
+    side = spark.read.parquet(f"{out}/_missing_inputs")
+    query = ingest.manifest_missing_inputs(spark, f"{data_dir}/sf0.001")
+    assert normalized(query.collect()) == normalized(side.select(*query.columns).collect())
