@@ -53,8 +53,9 @@ def tokenize(text: Column | str, sep: str) -> Column:
     return F.when(t.isNull(), F.lit(None)).when(t == "", F.array().cast("array<string>")).otherwise(fields)
 
 
-# Text files of these publishers are comma separated; the sales reports use
-# tabs and every other text file uses '^'.  Workbook rows use U+001F.
+# Text files of these publishers are comma separated, the SEAPORT folder's
+# are tab separated and every other text file uses '^'.  Workbook rows use
+# U+001F.  A feed may name its own separator instead.
 COMMA_SOURCES = ("BTS", "DB1B")
 TAB_SOURCES = ("SEAPORT",)
 
@@ -65,7 +66,7 @@ def line_separator_kind(path: Column | str, sheet: Column | str) -> Column:
     return (
         F.when(as_col(sheet).isNotNull(), F.lit("unit"))
         .when(src.isin(*COMMA_SOURCES), F.lit("comma"))
-        .when(src.isin(*TAB_SOURCES) | p.startswith("loose/seaport/"), F.lit("tab"))
+        .when(src.isin(*TAB_SOURCES), F.lit("tab"))
         .otherwise(F.lit("caret"))
     )
 

@@ -17,6 +17,7 @@ from tidyfeeds.functions.text import first_part, null_sentinels as null_sentinel
 from tidyfeeds.functions.text import remove_literals, strip_markers as strip_markers_fn
 from tidyfeeds.functions.text import strip_revision_marks, trim_java
 from tidyfeeds.jobs.common import current
+from tidyfeeds.jobs.lines import CURRENT_LINES_CTE, TOKENS_SQL
 from tidyfeeds.operators.filters import code_length_kind, drop_rows_by_label as drop_by_label
 from tidyfeeds.operators.filters import is_airport, is_city, is_missing, valid_through
 from tidyfeeds.operators.lines import drop_blank_lines, drop_lines_containing, keep_lines_containing
@@ -289,7 +290,7 @@ def parse_grouped_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_amounts(spark: SparkSession, root: str) -> DataFrame:
     """Money and ratio fields of the sales reports as doubles."""
-    df = current(spark, root, stem="segment_sales")
+    df = current(spark, root, stem="segment_sales", separator=fd.SEGMENT_SALES_SEPARATOR)
     return df.select("path", "line_no", *[parse_amount(f(i)).alias(n) for n, i in
                                           (("avg", 5), ("fee", 6), ("fee_percentage", 7), ("total", 8))])
 
@@ -337,7 +338,7 @@ def month_name_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_dates(spark: SparkSession, root: str) -> DataFrame:
     """Sales dates and airline validity dates read as dates."""
-    sales = current(spark, root, stem="segment_sales")
+    sales = current(spark, root, stem="segment_sales", separator=fd.SEGMENT_SALES_SEPARATOR)
     sales = drop_lines_containing(sales, fd.SEGMENT_SALES_SKIP)
     sales = sales.select("path", "line_no", F.lit(2).alias("field"), f(2).alias("raw"))
     airlines = current(spark, root, name_regex=r"^airlines_ref[.]csv$")
@@ -348,3 +349,16 @@ def normalize_dates(spark: SparkSession, root: str) -> DataFrame:
     both = sales.unionByName(airlines)
     return both.select("path", "line_no", "field", "raw", normalize_date("raw").alias("date"))
 
+
+
+# Reference SQL (DuckDB dialect) of ``fill_down`` over the landing tables;
+# the tests compare it with the Spark job.
+FILL_DOWN_SQL = f"""WITH {CURRENT_LINES_CTE},
+sel AS (SELECT path, line_no, {TOKENS_SQL} AS tokens FROM cur
+        WHERE starts_with(translate(regexp_extract(path, '[^/]*$', 0), ' +', '__'), 'BTRE_International_CountryAirline')),
+vals AS (SELECT path, line_no, tokens[1] AS a, tokens[2] AS c FROM sel)
+SELECT path, line_no,
+  coalesce(last_value(CASE WHEN a <> '' THEN a END IGNORE NULLS) OVER w, first_value(a) OVER w) AS airline,
+  coalesce(last_value(CASE WHEN c <> '' THEN c END IGNORE NULLS) OVER w, first_value(c) OVER w) AS country
+FROM vals
+WINDOW w AS (PARTITION BY path ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""

@@ -11,7 +11,7 @@ from tidyfeeds.sources.landing import current_lines, files_where, report_lines
 
 def current(spark: SparkSession, root: str, source: str | None = None, stem: str | None = None,
             name_regex: str | None = None, path_info: bool = False, matched_only: bool = False,
-            tokens: bool = True) -> DataFrame:
+            tokens: bool = True, separator: str | None = None) -> DataFrame:
     """Current lines of the selected files (latest delivery, each line once).
 
     ``source`` is the exact SOURCE segment of the path, ``stem`` a file-name
@@ -21,7 +21,7 @@ def current(spark: SparkSession, root: str, source: str | None = None, stem: str
     """
     lines = files_where(report_lines(spark, root), source, stem, name_regex)
     df = current_lines(lines, with_path_info=path_info, matched_only=matched_only)
-    return tokenize_lines(df) if tokens else df
+    return tokenize_lines(df, separator) if tokens else df
 
 
 def staged_current_lines(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

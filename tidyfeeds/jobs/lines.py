@@ -269,3 +269,34 @@ WHERE i.matched AND date_diff('day', last_day(i.capture_date), CAST(d.delivered_
 REPEATED_LINE_QUARANTINE_SQL = """
 SELECT path, delivered_at, line_no, any_value(text) AS text, count(*) AS copies
 FROM report_lines GROUP BY path, delivered_at, line_no HAVING count(*) > 1"""
+
+
+def _tokens_sql_for(sep_sql: str, sep_regex: str, text: str = "text") -> str:
+    """DuckDB expression splitting ``text`` on one separator, quotes honoured."""
+    field = f'{sep_regex}("(?:[^"]|"")*(?:"[^{sep_regex}]*|$)|[^{sep_regex}]*)'
+    unquote = "replace(regexp_replace(x, '^\"((?:[^\"]|\"\")*)\"?', '\\1'), '\"\"', '\"')"
+    return (f"list_transform(regexp_extract_all({sep_sql} || {text}, '{field}', 1), "
+            f"lambda x: CASE WHEN starts_with(x, '\"') THEN {unquote} ELSE x END)")
+
+
+# The fields of a current line in DuckDB: U+001F for workbook rows, ',' for
+# the BTS and DB1B folders, tab for SEAPORT, '^' otherwise; '' has no fields.
+TOKENS_SQL = (
+    "CASE WHEN text IS NULL THEN NULL WHEN text = '' THEN CAST([] AS VARCHAR[])"
+    f" WHEN sheet IS NOT NULL THEN {_tokens_sql_for('chr(31)', chr(92) + 'x1f')}"
+    f" WHEN {SOURCE_SEGMENT_SQL} IN ('BTS', 'DB1B') THEN {_tokens_sql_for(chr(39) + ',' + chr(39), ',')}"
+    f" WHEN {SOURCE_SEGMENT_SQL} = 'SEAPORT' THEN {_tokens_sql_for('chr(9)', chr(92) + 't')}"
+    f" ELSE {_tokens_sql_for(chr(39) + '^' + chr(39), chr(92) + '^')} END"
+)
+
+TOKENIZE_LINES_SQL = f"WITH {CURRENT_LINES_CTE} SELECT path, line_no, {TOKENS_SQL} AS tokens FROM cur"
+
+TRIM_COLUMNS_SQL = f"""WITH {CURRENT_LINES_CTE},
+tok AS (SELECT path, line_no, {TOKENS_SQL} AS tokens FROM cur),
+cells AS (SELECT path, line_no, CAST(generate_subscripts(tokens, 1) - 1 AS INTEGER) AS pos, unnest(tokens) AS token
+          FROM tok)
+SELECT path, line_no, pos,
+       regexp_replace(token, '^{JAVA_WHITESPACE_CLASS}+|{JAVA_WHITESPACE_CLASS}+$', '', 'g') AS trimmed,
+       regexp_replace(nullif(token, ''), '^{JAVA_WHITESPACE_CLASS}+|{JAVA_WHITESPACE_CLASS}+$', '', 'g')
+         AS trimmed_nullable
+FROM cells"""

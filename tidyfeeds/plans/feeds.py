@@ -589,6 +589,8 @@ KAC = FeedSpec(
 
 # Summary lines and the header line of the sales reports.
 SEGMENT_SALES_SKIP = ("Average", "Total", "Route")
+# Sales reports are tab separated wherever they are filed.
+SEGMENT_SALES_SEPARATOR = "\t"
 
 SEGMENT_SALES_COLUMNS = ("path", "line_no", "region", "origin", "destination", "date", "pax", "tkt",
                          "avg", "fee", "fee_percentage", "total")
@@ -603,7 +605,7 @@ def feed_segment_sales(lines: DataFrame, current: bool = False) -> DataFrame:
         stem="segment_sales",
         use_path_info=False,
         require_layout=False,
-        separator="\t",
+        separator=SEGMENT_SALES_SEPARATOR,
         skip_words=SEGMENT_SALES_SKIP,
         fields=lambda: {"region": f(0)},
         fill_down=("region",),
