@@ -17,7 +17,8 @@ from tidyfeeds.functions.text import first_part, null_sentinels as null_sentinel
 from tidyfeeds.functions.text import remove_literals, strip_markers as strip_markers_fn
 from tidyfeeds.functions.text import strip_revision_marks, trim_java
 from tidyfeeds.jobs.common import current
-from tidyfeeds.jobs.lines import CURRENT_LINES_CTE, TOKENS_SQL
+from tidyfeeds.jobs.feeds import count_sql
+from tidyfeeds.jobs.lines import CURRENT_LINES_CTE, SOURCE_SEGMENT_SQL, TOKENS_SQL, java_trim_sql
 from tidyfeeds.operators.filters import code_length_kind, drop_rows_by_label as drop_by_label
 from tidyfeeds.operators.filters import is_airport, is_city, is_missing, valid_through
 from tidyfeeds.operators.lines import drop_blank_lines, drop_lines_containing, keep_lines_containing
@@ -362,3 +363,36 @@ SELECT path, line_no,
   coalesce(last_value(CASE WHEN c <> '' THEN c END IGNORE NULLS) OVER w, first_value(c) OVER w) AS country
 FROM vals
 WINDOW w AS (PARTITION BY path ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+# Reference SQL of some cell jobs above (DuckDB dialect).
+_KAC_TOKENS_SQL = f"""WITH {CURRENT_LINES_CTE},
+tok AS (SELECT path, line_no, {TOKENS_SQL} AS tokens FROM cur WHERE {SOURCE_SEGMENT_SQL} = 'KAC')"""
+
+PICK_FIELDS_SQL = _KAC_TOKENS_SQL + """
+SELECT path, line_no, tokens[4] AS orig_iata, tokens[6] AS dest_iata, tokens[8] AS airline_icao, tokens[11] AS totdom
+FROM tok"""
+
+
+def _sentinel_sql(expr: str) -> str:
+    t = java_trim_sql(expr)
+    return f"CASE WHEN {t} IN ('', '..', '-', '*****', '0') THEN NULL WHEN {t} = 'Nul' THEN '' ELSE {t} END"
+
+
+NULL_SENTINELS_SQL = f"""WITH {CURRENT_LINES_CTE},
+tok AS (SELECT path, line_no, {TOKENS_SQL} AS tokens FROM cur
+        WHERE starts_with(translate(regexp_extract(path, '[^/]*$', 0), ' +', '__'), 'BTRE_International_CountryAirline'))
+SELECT path, line_no, {_sentinel_sql('tokens[4]')} AS f3, {_sentinel_sql('tokens[6]')} AS f5,
+       {_sentinel_sql('tokens[9]')} AS f8, {_sentinel_sql('tokens[11]')} AS f10
+FROM tok"""
+
+PARSE_COUNTS_SQL = f"""WITH {CURRENT_LINES_CTE},
+tok AS (SELECT path, line_no, {TOKENS_SQL} AS tokens FROM cur WHERE {SOURCE_SEGMENT_SQL} = 'ACI')
+SELECT path, line_no, tokens[4] AS raw, {count_sql('tokens[4]', ' ')} AS count FROM tok"""
+
+STRIP_MARKERS_SQL = f"""WITH {CURRENT_LINES_CTE},
+tok AS (SELECT path, line_no, {SOURCE_SEGMENT_SQL} AS src, {TOKENS_SQL} AS tokens FROM cur
+        WHERE {SOURCE_SEGMENT_SQL} IN ('DHMI', 'DGCA'))
+SELECT path, line_no,
+       CASE WHEN src = 'DHMI' THEN nullif({java_trim_sql("replace(replace(tokens[1], chr(9), ''), '(*)', '')")}, '')
+            ELSE replace(replace({java_trim_sql('tokens[1]')}, '(R)', ''), '(P)', '') END AS cleaned
+FROM tok"""

@@ -14,10 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyfeeds.jobs.common import staged_current_lines
+from tidyfeeds.jobs.lines import (
+    CURRENT_LINES_CTE,
+    JAVA_WHITESPACE_CLASS,
+    PATH_LAYOUTS_SQL,
+    QUARTER_WITHOUT_FOLDER_SQL,
+    SOURCE_SEGMENT_SQL,
+    java_trim_sql,
+    path_info_cte,
+    tokens_sql,
+)
 from tidyfeeds.operators.ordered import global_rank
 from tidyfeeds.plans import feeds as fd
 from tidyfeeds.plans.spec import FeedSpec, rows_before_outputs, run_feed
-from tidyfeeds.schema import FACT_COLUMNS, conform_facts as conform
+from tidyfeeds.schema import FACT_COLUMNS, FACT_SCHEMA, conform_facts as conform
 from tidyfeeds.sources.landing import report_lines
 
 # Month the dimension jobs use when none is given.
@@ -304,3 +314,72 @@ def custom_rules(spark: SparkSession, root: str) -> DataFrame:
 def feed_rows(spec: FeedSpec, spark: SparkSession, root: str) -> DataFrame:
     """A feed's working rows before the output stage (for inspection)."""
     return rows_before_outputs(spec, _lines(spark, root))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) of some feeds above, over views named after
+# the landing tables.  The tests run it beside the Spark jobs and compare.
+
+_SQL_TYPES = {"string": "VARCHAR", "date": "DATE", "boolean": "BOOLEAN", "double": "DOUBLE"}
+
+
+def facts_select_sql(values: dict[str, str]) -> str:
+    """The 52 fact columns (named values, typed nulls elsewhere) and line_no."""
+    cols = [f"CAST({values.get(f.name, 'NULL')} AS {_SQL_TYPES[f.dataType.simpleString()]}) AS {f.name}"
+            for f in FACT_SCHEMA.fields]
+    return ", ".join(cols + ["line_no"])
+
+
+def count_sql(expr: str, thousands: str | None = None) -> str:
+    """A count in DuckDB: separators removed, trimmed, a decimal truncated toward zero."""
+    s = java_trim_sql(f"replace({expr}, '{thousands}', '')" if thousands else expr)
+    return (f"CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST(trunc(TRY_CAST({s} AS DOUBLE)) AS BIGINT) END")
+
+
+def feed_rows_sql(file_filter: str, line_filter: str = "TRUE", separator: str | None = None,
+                  layouts=PATH_LAYOUTS_SQL) -> str:
+    """Current lines of the selected files with tokens and path provenance."""
+    return f"""WITH {CURRENT_LINES_CTE}, {path_info_cte(layouts)},
+tok AS (SELECT path, line_no, text, {tokens_sql(separator)} AS tokens FROM cur WHERE {file_filter}),
+rows AS (SELECT t.*, i.fullname, i.capture_date, i.valid_from, i.valid_to
+         FROM tok t JOIN info i ON t.path = i.path WHERE i.matched AND ({line_filter}))"""
+
+
+_NAME_SQL = "translate(regexp_extract(path, '[^/]*$', 0), ' +', '__')"
+_NOT_BLANK_SQL = f"NOT regexp_full_match(text, '{JAVA_WHITESPACE_CLASS}*')"
+
+FEED_ACI_SQL = feed_rows_sql(
+    f"{SOURCE_SEGMENT_SQL} = 'ACI'",
+    f"NOT (contains(text, 'CODE') OR contains(text, 'COUNTRY')) AND {_NOT_BLANK_SQL}",
+) + "\nSELECT " + facts_select_sql({
+    "paxtype": "'airport'", "paxsource": "'ACI'", "metric": "'pax'",
+    "fullname": "fullname", "capture_date": "capture_date", "valid_from": "valid_from", "valid_to": "valid_to",
+    "origin_airport_iata": java_trim_sql("tokens[3]"),
+    "origin_city_name": java_trim_sql("CASE WHEN strpos(tokens[2], ', ') > 0 "
+                                      "THEN tokens[2][:strpos(tokens[2], ', ') - 1] ELSE tokens[2] END"),
+    "origin_country_iata": java_trim_sql("CASE WHEN strpos(tokens[2], ', ') > 0 "
+                                         "THEN tokens[2][strpos(tokens[2], ', ') + 2:] END"),
+    "tottot": count_sql("tokens[4]", " "),
+}) + " FROM rows"
+
+FEED_INDONESIA_SQL = feed_rows_sql(f"{SOURCE_SEGMENT_SQL} = 'INDONESIA'", separator="^") + "\nSELECT " + \
+    facts_select_sql({
+        "paxtype": "tokens[1]", "paxsource": "'INDONESIA'",
+        "fullname": "fullname", "capture_date": "capture_date", "valid_from": "valid_from", "valid_to": "valid_to",
+        "origin_airport_iata": "tokens[4]", "tottot": count_sql("tokens[5]", "."),
+    }) + " FROM rows"
+
+FEED_BTS_DB1B_SQL = feed_rows_sql(
+    f"starts_with({_NAME_SQL}, 'db1b_market')", "NOT contains(text, 'ItinID')", separator=",",
+    layouts=PATH_LAYOUTS_SQL + (QUARTER_WITHOUT_FOLDER_SQL,),
+) + "\nSELECT " + facts_select_sql({
+    "paxtype": "'airportpair'", "paxsource": "'DB1B'", "segment": "FALSE",
+    "fullname": "fullname", "capture_date": "capture_date", "valid_from": "valid_from", "valid_to": "valid_to",
+    "origin_airport_iata": "replace(tokens[9], '\"', '')", "origin_country_iata": "replace(tokens[10], '\"', '')",
+    "destination_airport_iata": "replace(tokens[18], '\"', '')",
+    "destination_country_iata": "replace(tokens[19], '\"', '')",
+    "deptot": "CASE WHEN regexp_full_match(" + java_trim_sql("replace(tokens[34], '\"', '')")
+              + ", '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST("
+              + java_trim_sql("replace(tokens[34], '\"', '')") + " AS DOUBLE) END",
+}) + " FROM rows"

@@ -192,6 +192,10 @@ PATH_LAYOUTS_SQL = (
      True),
 )
 
+# The extra layout of quarterly extracts filed without a folder, tried last.
+QUARTER_WITHOUT_FOLDER_SQL = (
+    "quarter", r"([0-9]{4})/([0-9]{2})/([A-Za-z0-9_-]+)/([0-9]{4})/Q([0-9])/([A-Za-z0-9_. -]+)$", False)
+
 
 def _layout_branch(order: int, unit: str, regex: str, has_folder: bool) -> str:
     def g(i: int) -> str:
@@ -206,23 +210,28 @@ def _layout_branch(order: int, unit: str, regex: str, has_folder: bool) -> str:
             f"FROM paths WHERE regexp_matches(path, '{regex}')")
 
 
-# Provenance of every distinct path: the first layout that matches wins.
-PATH_INFO_CTE = (
-    "paths AS (SELECT DISTINCT path FROM report_lines),\n"
-    "hits AS (" + "\nUNION ALL ".join(_layout_branch(i, *layout) for i, layout in enumerate(PATH_LAYOUTS_SQL)) + "),\n"
-    "best AS (SELECT * FROM hits QUALIFY row_number() OVER (PARTITION BY path ORDER BY layout) = 1),\n"
-    "info AS (SELECT p.path, b.path IS NOT NULL AS matched, b.fullname,\n"
-    "  CASE WHEN b.cm BETWEEN 1 AND 12 THEN make_date(b.cy, b.cm, 1) END AS capture_date,\n"
-    "  b.source, b.folder, b.year, b.unit, b.n,\n"
-    "  CASE WHEN b.unit = 'year' THEN make_date(b.year, 1, 1)\n"
-    "       WHEN b.unit = 'month' AND b.n BETWEEN 1 AND 12 THEN make_date(b.year, b.n, 1)\n"
-    "       WHEN b.unit = 'quarter' AND b.n BETWEEN 1 AND 4 THEN make_date(b.year, 3 * b.n - 2, 1) END AS valid_from,\n"
-    "  CASE WHEN b.unit = 'year' THEN make_date(b.year, 12, 31)\n"
-    "       WHEN b.unit = 'month' AND b.n BETWEEN 1 AND 12 THEN last_day(make_date(b.year, b.n, 1))\n"
-    "       WHEN b.unit = 'quarter' AND b.n BETWEEN 1 AND 4 THEN last_day(make_date(b.year, 3 * b.n, 1)) END"
-    " AS valid_to\n"
-    "  FROM paths p LEFT JOIN best b ON p.path = b.path)\n"
-)
+def path_info_cte(layouts=PATH_LAYOUTS_SQL) -> str:
+    """Provenance of every distinct path: the first layout that matches wins."""
+    return (
+        "paths AS (SELECT DISTINCT path FROM report_lines),\n"
+        "hits AS (" + "\nUNION ALL ".join(_layout_branch(i, *layout) for i, layout in enumerate(layouts)) + "),\n"
+        "best AS (SELECT * FROM hits QUALIFY row_number() OVER (PARTITION BY path ORDER BY layout) = 1),\n"
+        "info AS (SELECT p.path, b.path IS NOT NULL AS matched, b.fullname,\n"
+        "  CASE WHEN b.cm BETWEEN 1 AND 12 THEN make_date(b.cy, b.cm, 1) END AS capture_date,\n"
+        "  b.source, b.folder, b.year, b.unit, b.n,\n"
+        "  CASE WHEN b.unit = 'year' THEN make_date(b.year, 1, 1)\n"
+        "       WHEN b.unit = 'month' AND b.n BETWEEN 1 AND 12 THEN make_date(b.year, b.n, 1)\n"
+        "       WHEN b.unit = 'quarter' AND b.n BETWEEN 1 AND 4 THEN make_date(b.year, 3 * b.n - 2, 1) END"
+        " AS valid_from,\n"
+        "  CASE WHEN b.unit = 'year' THEN make_date(b.year, 12, 31)\n"
+        "       WHEN b.unit = 'month' AND b.n BETWEEN 1 AND 12 THEN last_day(make_date(b.year, b.n, 1))\n"
+        "       WHEN b.unit = 'quarter' AND b.n BETWEEN 1 AND 4 THEN last_day(make_date(b.year, 3 * b.n, 1)) END"
+        " AS valid_to\n"
+        "  FROM paths p LEFT JOIN best b ON p.path = b.path)\n"
+    )
+
+
+PATH_INFO_CTE = path_info_cte()
 
 SCAN_LINES_SQL = f"WITH {CURRENT_LINES_CTE} SELECT path, delivered_at, line_no, text FROM cur"
 
@@ -289,6 +298,24 @@ TOKENS_SQL = (
     f" ELSE {_tokens_sql_for(chr(39) + '^' + chr(39), chr(92) + '^')} END"
 )
 
+_SEPARATOR_SQL = {",": (chr(39) + "," + chr(39), ","), "^": (chr(39) + "^" + chr(39), chr(92) + "^"),
+                  "\t": ("chr(9)", chr(92) + "t")}
+
+
+def tokens_sql(separator: str | None = None) -> str:
+    """Fields of a line in DuckDB: the file's separator, or the one a feed names."""
+    if separator is None:
+        return TOKENS_SQL
+    sep_sql, sep_regex = _SEPARATOR_SQL[separator]
+    return ("CASE WHEN text IS NULL THEN NULL WHEN text = '' THEN CAST([] AS VARCHAR[])"
+            f" WHEN sheet IS NOT NULL THEN {_tokens_sql_for('chr(31)', chr(92) + 'x1f')}"
+            f" ELSE {_tokens_sql_for(sep_sql, sep_regex)} END")
+
+
+def java_trim_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{JAVA_WHITESPACE_CLASS}+|{JAVA_WHITESPACE_CLASS}+$', '', 'g')"
+
+
 TOKENIZE_LINES_SQL = f"WITH {CURRENT_LINES_CTE} SELECT path, line_no, {TOKENS_SQL} AS tokens FROM cur"
 
 TRIM_COLUMNS_SQL = f"""WITH {CURRENT_LINES_CTE},
