@@ -55,9 +55,9 @@ def year_bounds(year: Column) -> tuple[Column, Column]:
 
 def row_period(year_text: Column | str, month_text: Column | str) -> tuple[Column, Column]:
     """Month bounds from a row's year and month fields (read as counts)."""
-    y = parse_count(year_text).cast("int")
-    m = parse_count(month_text)
-    return month_bounds(y, m.cast("int"))
+    y = parse_count(year_text).try_cast("int")
+    m = parse_count(month_text).try_cast("int")
+    return month_bounds(y, m)
 
 
 def month_number(name: Column | str) -> Column:

@@ -17,8 +17,15 @@ from tidyfeeds.functions.text import first_part, null_sentinels as null_sentinel
 from tidyfeeds.functions.text import remove_literals, strip_markers as strip_markers_fn
 from tidyfeeds.functions.text import strip_revision_marks, trim_java
 from tidyfeeds.jobs.common import current
-from tidyfeeds.jobs.feeds import count_sql
-from tidyfeeds.jobs.lines import CURRENT_LINES_CTE, SOURCE_SEGMENT_SQL, TOKENS_SQL, java_trim_sql
+from tidyfeeds.jobs.feeds import MONTHS_SQL, count_sql
+from tidyfeeds.jobs.lines import (
+    CURRENT_LINES_CTE,
+    JAVA_WHITESPACE_CLASS,
+    SOURCE_SEGMENT_SQL,
+    TOKENS_SQL,
+    java_trim_sql,
+    tokens_sql,
+)
 from tidyfeeds.operators.filters import code_length_kind, drop_rows_by_label as drop_by_label
 from tidyfeeds.operators.filters import is_airport, is_city, is_missing, valid_through
 from tidyfeeds.operators.lines import drop_blank_lines, drop_lines_containing, keep_lines_containing
@@ -396,3 +403,36 @@ SELECT path, line_no,
        CASE WHEN src = 'DHMI' THEN nullif({java_trim_sql("replace(replace(tokens[1], chr(9), ''), '(*)', '')")}, '')
             ELSE replace(replace({java_trim_sql('tokens[1]')}, '(R)', ''), '(P)', '') END AS cleaned
 FROM tok"""
+
+_NAME_SQL = "translate(regexp_extract(path, '[^/]*$', 0), ' +', '__')"
+
+FAN_OUT_SQL = f"""WITH {CURRENT_LINES_CTE},
+tok AS (SELECT path, line_no, {tokens_sql(',')} AS tokens FROM cur
+        WHERE starts_with({_NAME_SQL}, 'T100_SEGMENT_ALL_CARRIER') AND NOT contains(text, 'DEPARTURES'))
+""" + "\nUNION ALL\n".join(
+    f"SELECT path, line_no, '{metric}' AS metric, CAST({count_sql(f'tokens[{i + 1}]')} AS DOUBLE) AS value FROM tok"
+    for metric, i in (("pax", 4), ("movs", 1), ("seats", 3)))
+
+_MX_WORDS = ("ESTADISTICA", "SERVICIO", "CIUDADES", "ORIGEN", "DESTINO", "TOTAL", "T O T A L", "VUELOS")
+UNPIVOT_COLUMNS_SQL = f"""WITH {CURRENT_LINES_CTE},
+tok AS (SELECT path, line_no, {TOKENS_SQL} AS tokens FROM cur
+        WHERE starts_with({_NAME_SQL}, 'mx_citypairs') AND NOT regexp_full_match(text, '{JAVA_WHITESPACE_CLASS}*')
+          AND NOT ({" OR ".join(f"contains(text, '{w}')" for w in _MX_WORDS)}))
+SELECT path, line_no, CAST(m.pos AS INTEGER) AS pos, m.month, tokens[1] AS origin, tokens[2] AS destination,
+       tokens[15 + m.pos] AS value
+FROM tok, {MONTHS_SQL} WHERE len(tokens) >= 15 + m.pos"""
+
+COPY_FIELD_SQL = f"""WITH {CURRENT_LINES_CTE},
+tok AS (SELECT path, line_no, {TOKENS_SQL} AS tokens FROM cur WHERE starts_with({_NAME_SQL}, 'anac_mensal'))
+SELECT path, line_no, tokens[2] AS label_icao, tokens[2] AS label_name, tokens[2] AS label_kind FROM tok"""
+
+SPLIT_FIELD_SQL = f"""WITH {CURRENT_LINES_CTE},
+tok AS (SELECT path, line_no, {TOKENS_SQL} AS tokens FROM cur
+        WHERE starts_with({_NAME_SQL}, 'BTRE_Domestic_CityPair')),
+parts AS (SELECT path, line_no, regexp_split_to_array(tokens[2], ' *- *') AS p FROM tok),
+kept AS (SELECT path, line_no, p,
+                len(p) - coalesce(nullif(list_position(list_transform(list_reverse(p), lambda x: x <> ''), true), 0) - 1,
+                                  len(p)) AS n
+         FROM parts)
+SELECT path, line_no, CASE WHEN n >= 1 THEN p[1] END AS origin, CASE WHEN n >= 2 THEN p[2] END AS destination
+FROM kept"""

@@ -342,7 +342,7 @@ def feed_rows_sql(file_filter: str, line_filter: str = "TRUE", separator: str |
     """Current lines of the selected files with tokens and path provenance."""
     return f"""WITH {CURRENT_LINES_CTE}, {path_info_cte(layouts)},
 tok AS (SELECT path, line_no, text, {tokens_sql(separator)} AS tokens FROM cur WHERE {file_filter}),
-rows AS (SELECT t.*, i.fullname, i.capture_date, i.valid_from, i.valid_to
+rows AS (SELECT t.*, i.fullname, i.capture_date, i.valid_from, i.valid_to, i.year AS path_year
          FROM tok t JOIN info i ON t.path = i.path WHERE i.matched AND ({line_filter}))"""
 
 
@@ -383,3 +383,46 @@ FEED_BTS_DB1B_SQL = feed_rows_sql(
               + ", '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST("
               + java_trim_sql("replace(tokens[34], '\"', '')") + " AS DOUBLE) END",
 }) + " FROM rows"
+
+# The month names in field order, with their 1-based position.
+MONTHS_SQL = "(VALUES " + ", ".join(f"({i + 1}, '{m}')" for i, m in enumerate(fd.MONTHS)) + ") AS m(pos, month)"
+
+
+def _row_period_sql(year: str, month: str) -> tuple[str, str]:
+    y, m = count_sql(year), count_sql(month)
+    start = f"CASE WHEN {y} BETWEEN 1 AND 9999 AND {m} BETWEEN 1 AND 12 THEN make_date({y}, {m}, 1) END"
+    return start, f"last_day({start})"
+
+
+_T100_FROM, _T100_TO = _row_period_sql("tokens[45]", "tokens[47]")
+_T100_VALUES = {
+    "paxtype": "'citypairairline'", "paxsource": "'BTS'", "segment": "TRUE",
+    "fullname": "fullname", "capture_date": "capture_date", "valid_from": _T100_FROM, "valid_to": _T100_TO,
+    "airline_iata": "tokens[11]", "airline_name": "tokens[13]",
+    "origin_city_iata": "tokens[23]", "origin_city_name": "split_part(tokens[24], ',', 1)",
+    "origin_country_iata": "tokens[28]", "origin_country_name": "tokens[29]",
+    "destination_city_iata": "tokens[33]", "destination_city_name": "split_part(tokens[34], ',', 1)",
+    "destination_country_iata": "tokens[39]", "destination_country_name": "tokens[40]",
+}
+FEED_BTS_T100_SQL = feed_rows_sql(
+    f"starts_with({_NAME_SQL}, 'T100_SEGMENT_ALL_CARRIER')", "NOT contains(text, 'DEPARTURES')", separator=",",
+) + "\n" + "\nUNION ALL\n".join(
+    "SELECT " + facts_select_sql({**_T100_VALUES, "metric": f"'{metric}'", "tottot": count_sql(f"tokens[{i + 1}]")})
+    + " FROM rows"
+    for metric, i in (("pax", 4), ("movs", 1), ("seats", 3))
+)
+
+_MX_SKIP = ("ESTADISTICA", "SERVICIO", "CIUDADES", "ORIGEN", "DESTINO", "TOTAL", "T O T A L", "VUELOS")
+FEED_MX_CITY_PAIRS_SQL = feed_rows_sql(
+    f"starts_with({_NAME_SQL}, 'mx_citypairs')",
+    f"{_NOT_BLANK_SQL} AND NOT (" + " OR ".join(f"contains(text, '{w}')" for w in _MX_SKIP) + ")",
+) + f""",
+unp AS (SELECT r.*, m.pos, {count_sql('r.tokens[15 + m.pos]')} AS value,
+               CASE WHEN r.path_year BETWEEN 1 AND 9999 THEN make_date(r.path_year, m.pos, 1) END AS month_start,
+               {java_trim_sql('r.tokens[1]')} AS o, {java_trim_sql('r.tokens[2]')} AS d
+        FROM rows r, {MONTHS_SQL} WHERE len(r.tokens) >= 15 + m.pos)
+SELECT CAST(pos AS INTEGER) AS pos, """ + facts_select_sql({
+    "paxtype": "'citypair'", "paxsource": "'MX'",
+    "fullname": "fullname", "capture_date": "capture_date", "valid_from": "month_start",
+    "valid_to": "last_day(month_start)", "origin_city_name": "o", "destination_city_name": "d", "tottot": "value",
+}) + " FROM unp WHERE value IS NOT NULL AND value <> 0 AND o IS NOT NULL AND o <> '' AND d IS NOT NULL AND d <> ''"
