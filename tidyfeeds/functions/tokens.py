@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidyfeeds.functions.cache import per_context
 from tidyfeeds.functions.paths import source_segment
 from tidyfeeds.functions.text import UNIT_SEPARATOR, as_col
 
@@ -41,6 +42,7 @@ def _unquote(tok: Column) -> Column:
     return F.when(tok.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(tok)
 
 
+@per_context
 def tokenize(text: Column | str, sep: str) -> Column:
     """Split a line on the first character of ``sep``, honouring quotes."""
     t = as_col(text)
@@ -71,6 +73,7 @@ def line_separator_kind(path: Column | str, sheet: Column | str) -> Column:
     )
 
 
+@per_context
 def tokenize_by_file(text: Column | str, path: Column | str, sheet: Column | str) -> Column:
     """Tokens with the separator each line's file uses."""
     kind = line_separator_kind(path, sheet)

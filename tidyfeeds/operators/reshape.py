@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
+from tidyfeeds.functions.cache import per_context
 from tidyfeeds.functions.text import as_col, split_parts, trim_java
 
 
@@ -106,15 +107,21 @@ def unpivot_columns(df: DataFrame, columns: Sequence[tuple[str, int]], name_col:
     ``columns`` is a list of ``(label, position)``.  A field the row lacks
     gives no row; an empty field gives one.  ``pos`` is 1-based.
     """
+    present = _present_entries(tuple((str(label), int(pos)) for label, pos in columns), tokens)
+    return (df.select("*", F.explode(present).alias("_u"))
+            .withColumns({pos_col: F.col("_u.p"), name_col: F.col("_u.n"), value_col: F.col("_u.v")})
+            .drop("_u"))
+
+
+@per_context
+def _present_entries(columns: tuple, tokens: str) -> Column:
+    """(position, label, value) of the listed fields a row has, in order."""
     entries = F.array(*[
         F.struct(F.lit(i + 1).alias("p"), F.lit(label).alias("n"), field(pos, tokens).alias("v"),
                  has_field(pos, tokens).alias("present"))
         for i, (label, pos) in enumerate(columns)
     ])
-    present = F.filter(entries, lambda e: e["present"])
-    return (df.select("*", F.explode(present).alias("_u"))
-            .withColumns({pos_col: F.col("_u.p"), name_col: F.col("_u.n"), value_col: F.col("_u.v")})
-            .drop("_u"))
+    return F.filter(entries, lambda e: e["present"])
 
 
 def fan_out(df: DataFrame, outputs: Sequence[Mapping[str, Column]],

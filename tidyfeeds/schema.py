@@ -75,8 +75,16 @@ def conform_facts(df: DataFrame, overrides: Mapping[str, Column] | None = None,
 
     Columns of ``df`` that share a fact column's name are taken as they are
     (cast to the schema type); ``overrides`` win over them.  ``leading`` and
-    ``trailing`` columns of ``df`` are kept around the 52 facts.
+    ``trailing`` columns of ``df`` are kept around the 52 facts.  The
+    projection is one SQL select list, parsed in the JVM in one call.
     """
-    present = {c: F.col(c) for c in df.columns if c in FACT_TYPES}
-    present.update(overrides or {})
-    return df.select(*[F.col(c) for c in leading], *fact_columns(present), *[F.col(c) for c in trailing])
+    if overrides:
+        df = df.withColumns({k: v for k, v in overrides.items() if k in FACT_TYPES})
+    present = set(df.columns)
+
+    def quoted(name: str) -> str:
+        return "`" + name.replace("`", "``") + "`"
+
+    facts = [f"CAST({quoted(n) if n in present else 'NULL'} AS {t.simpleString()}) AS {quoted(n)}"
+             for n, t in FACT_FIELDS]
+    return df.selectExpr(*[quoted(c) for c in leading], *facts, *[quoted(c) for c in trailing])

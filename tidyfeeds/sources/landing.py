@@ -118,9 +118,9 @@ def current_lines(lines: DataFrame, with_path_info: bool = False,
     # are never shuffled for this join.
     kept = lines.join(broadcast_if_small(latest), ["path", "delivered_at"], "inner")
     kept = kept.withColumn("_block", block_of("line_no"))
-    # Rows equal in (path, delivered_at, line_no) are whole copies, so one
-    # row per key is kept.  ``_block`` is a function of ``line_no``; keeping
-    # it among the keys lets the (path, _block) partitioning serve the
-    # de-duplication and the ordered operators after it.
-    return (kept.repartition("path", "_block")
-            .dropDuplicates(["path", "_block", "delivered_at", "line_no"]))
+    # Rows equal in (path, delivered_at, line_no) are whole copies, so a
+    # distinct over all columns removes them.  It is a hash aggregate with
+    # no buffers (a key-only de-duplication with ``first`` would sort every
+    # line), and the (path, _block) partitioning it runs on also serves the
+    # ordered operators after it.
+    return kept.repartition("path", "_block").distinct()
