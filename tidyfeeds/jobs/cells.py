@@ -436,3 +436,37 @@ kept AS (SELECT path, line_no, p,
          FROM parts)
 SELECT path, line_no, CASE WHEN n >= 1 THEN p[1] END AS origin, CASE WHEN n >= 2 THEN p[2] END AS destination
 FROM kept"""
+
+DROP_ROWS_MISSING_SQL = f"""WITH {CURRENT_LINES_CTE},
+tok AS (SELECT path, line_no, ({TOKENS_SQL})[6] AS value FROM cur WHERE starts_with({_NAME_SQL}, 'mx_airports'))
+SELECT path, line_no, 'nil' AS mode, value FROM tok WHERE value IS NOT NULL
+UNION ALL SELECT path, line_no, 'empty' AS mode, value FROM tok WHERE value IS NOT NULL AND value <> ''
+UNION ALL SELECT path, line_no, 'zero' AS mode, value FROM tok
+          WHERE value IS NOT NULL AND coalesce({count_sql('value')} <> 0, TRUE)"""
+
+FILTER_BY_CODE_LENGTH_SQL = f"""WITH {CURRENT_LINES_CTE},
+tok AS (SELECT path, line_no, {java_trim_sql(f'({TOKENS_SQL})[1]')} AS value FROM cur
+        WHERE starts_with({_NAME_SQL}, 'destatis_int'))
+SELECT path, line_no, value, CASE WHEN length(value) = 3 THEN 'code' ELSE 'name' END AS kind
+FROM tok WHERE value IS NOT NULL AND value <> ''"""
+
+ADD_DEFAULTS_SQL = f"""WITH {CURRENT_LINES_CTE},
+tok AS (SELECT path, line_no, {TOKENS_SQL} AS tokens FROM cur WHERE starts_with({_NAME_SQL}, 'mx_citypairs'))
+SELECT path, line_no, """ + ", ".join(
+    f"CASE WHEN len(tokens) >= {16 + i} THEN tokens[{16 + i}] ELSE '0' END AS m{i + 1:02d}" for i in range(12)
+) + " FROM tok"
+
+CONCAT_COLUMNS_SQL = f"""WITH {CURRENT_LINES_CTE},
+tok AS (SELECT path, line_no, {TOKENS_SQL} AS tokens FROM cur WHERE {SOURCE_SEGMENT_SQL} = 'ACSA')
+SELECT path, line_no, coalesce(tokens[5], '') || '-' || coalesce(tokens[6], '') AS period_text
+FROM tok WHERE tokens[1] = 'airport'"""
+
+_ROW_Y, _ROW_M = count_sql("tokens[5]"), count_sql("tokens[6]")
+ROW_PERIOD_SQL = f"""WITH {CURRENT_LINES_CTE},
+tok AS (SELECT path, line_no, {TOKENS_SQL} AS tokens FROM cur
+        WHERE {SOURCE_SEGMENT_SQL} = 'ACSA' AND contains(text, 'airport')),
+ym AS (SELECT path, line_no, {_ROW_Y} AS y, {_ROW_M} AS m FROM tok),
+d AS (SELECT path, line_no,
+             CASE WHEN y BETWEEN 1 AND 9999 AND m BETWEEN 1 AND 12 THEN make_date(CAST(y AS INTEGER), CAST(m AS INTEGER), 1)
+             END AS valid_from FROM ym)
+SELECT path, line_no, valid_from, last_day(valid_from) AS valid_to FROM d"""

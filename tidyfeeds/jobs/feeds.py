@@ -426,3 +426,9 @@ SELECT CAST(pos AS INTEGER) AS pos, """ + facts_select_sql({
     "fullname": "fullname", "capture_date": "capture_date", "valid_from": "month_start",
     "valid_to": "last_day(month_start)", "origin_city_name": "o", "destination_city_name": "d", "tottot": "value",
 }) + " FROM unp WHERE value IS NOT NULL AND value <> 0 AND o IS NOT NULL AND o <> '' AND d IS NOT NULL AND d <> ''"
+
+DIM_COUNTRIES_SQL = f"""WITH {CURRENT_LINES_CTE},
+tok AS (SELECT line_no, {tokens_sql('^')} AS tokens FROM cur WHERE {_NAME_SQL} = 'countries_ref.csv')
+SELECT line_no, tokens[1] AS country_code, tokens[2] AS country_name, tokens[3] AS continent_code,
+       tokens[4] AS continent_name
+FROM tok"""
