@@ -470,3 +470,33 @@ d AS (SELECT path, line_no,
              CASE WHEN y BETWEEN 1 AND 9999 AND m BETWEEN 1 AND 12 THEN make_date(CAST(y AS INTEGER), CAST(m AS INTEGER), 1)
              END AS valid_from FROM ym)
 SELECT path, line_no, valid_from, last_day(valid_from) AS valid_to FROM d"""
+
+SPLIT_NAME_CODE_SQL = f"""WITH {CURRENT_LINES_CTE},
+tok AS (SELECT path, line_no, ({TOKENS_SQL})[4] AS v FROM cur WHERE {SOURCE_SEGMENT_SQL} = 'ICAO_DATAPLUS')
+SELECT path, line_no,
+       nullif({java_trim_sql("translate(v, '()', '')")}, '') AS name,
+       nullif({java_trim_sql("replace(regexp_extract(v, '[^(]*$', 0), ')', '')")}, '') AS code
+FROM tok"""
+
+PARSE_GROUPED_COUNTS_SQL = f"""WITH {CURRENT_LINES_CTE},
+tok AS (SELECT path, line_no, {TOKENS_SQL} AS tokens FROM cur WHERE regexp_matches({_NAME_SQL}, '^anac_[0-9]'))
+SELECT path, line_no, """ + ", ".join(
+    f"CASE WHEN regexp_full_match({java_trim_sql(f'translate(tokens[{i + 1}], {chr(39)}.,{chr(39)}, {chr(39)}{chr(39)})')}, "
+    f"'[0-9]+') THEN TRY_CAST({java_trim_sql(f'translate(tokens[{i + 1}], {chr(39)}.,{chr(39)}, {chr(39)}{chr(39)})')}"
+    f" AS BIGINT) END AS {name}"
+    for name, i in (("totdom", 4), ("totint", 5), ("tottot", 6))
+) + " FROM tok"
+
+
+def _amount_sql(expr: str) -> str:
+    s = java_trim_sql(f"replace(replace({expr}, '$', ''), ',', '')")
+    return (f"CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST({s} AS DOUBLE) END")
+
+
+PARSE_AMOUNTS_SQL = f"""WITH {CURRENT_LINES_CTE},
+tok AS (SELECT path, line_no, {tokens_sql(chr(9))} AS tokens FROM cur WHERE starts_with({_NAME_SQL}, 'segment_sales'))
+SELECT path, line_no, """ + ", ".join(
+    f"{_amount_sql(f'tokens[{i + 1}]')} AS {name}" for name, i in (("avg", 5), ("fee", 6), ("fee_percentage", 7),
+                                                                    ("total", 8))
+) + " FROM tok"

@@ -327,3 +327,12 @@ SELECT path, line_no, pos,
        regexp_replace(nullif(token, ''), '^{JAVA_WHITESPACE_CLASS}+|{JAVA_WHITESPACE_CLASS}+$', '', 'g')
          AS trimmed_nullable
 FROM cells"""
+
+STOP_AT_MARKER_SQL = f"""WITH {CURRENT_LINES_CTE},
+kept AS (SELECT path, line_no, text FROM cur
+         WHERE starts_with(translate(regexp_extract(path, '[^/]*$', 0), ' +', '__'), 'BTRE_Domestic_CityPair')
+           AND NOT (contains(text, 'Passenger') OR contains(text, 'City-Pair'))
+           AND NOT regexp_full_match(text, '{JAVA_WHITESPACE_CLASS}*')),
+stops AS (SELECT path, min(line_no) AS stop FROM kept WHERE contains(text, 'Total domestic network') GROUP BY path)
+SELECT k.path, k.line_no, k.text FROM kept k LEFT JOIN stops s ON k.path = s.path
+WHERE s.stop IS NULL OR k.line_no < s.stop"""
