@@ -72,3 +72,17 @@ def test_missing_inputs_query_equals_the_ingest_side_output(spark, data_dir, bat
     side = spark.read.parquet(f"{out}/_missing_inputs")
     query = ingest.manifest_missing_inputs(spark, f"{data_dir}/sf0.001")
     assert normalized(query.collect()) == normalized(side.select(*query.columns).collect())
+
+
+def test_replayed_micro_batch_keeps_its_rows(spark, data_dir, tmp_path):
+    """A batch replayed after a restart (same id) rewrites the same facts."""
+    root = f"{data_dir}/sf0.001"
+    out, landing = str(tmp_path / "out"), str(tmp_path / "landing")
+    incremental.stage_deliveries(lines.report_lines(spark, root), landing)
+    manifest = ingest.feed_manifest(spark, root)
+    batch = spark.read.parquet(f"{landing}/deliveries")
+    incremental.process_batch(spark, batch, 0, manifest, out, landing)
+    first = normalized(spark.read.parquet(f"{out}/facts/batch=0").collect())
+    incremental.process_batch(spark, batch, 0, manifest, out, landing)
+    assert normalized(spark.read.parquet(f"{out}/facts/batch=0").collect()) == first
+    assert len(first) > 0

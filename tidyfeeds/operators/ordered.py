@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tidyfeeds.functions.text import contains_any, trim_java
+from tidyfeeds.operators.joins import broadcast_if_small
 from tidyfeeds.session import checkpoint_dir
 from tidyfeeds.sources.landing import block_of
 
@@ -121,7 +122,9 @@ def stop_at_marker(df: DataFrame, markers: Iterable[str], text_col: str = "text"
     keys = list(partition_by)
     stops = (df.filter(contains_any(text_col, markers))
              .groupBy(*keys).agg(F.min(order_by).alias("_stop")))
-    return (df.join(stops, keys, "left")
+    # One row per file: broadcast when small, so a large file is never
+    # gathered in one task by a shuffle on the file key alone.
+    return (df.join(broadcast_if_small(stops), keys, "left")
             .filter(F.col("_stop").isNull() | (F.col(order_by) < F.col("_stop")))
             .drop("_stop"))
 
