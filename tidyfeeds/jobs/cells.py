@@ -326,7 +326,7 @@ def row_period(spark: SparkSession, root: str) -> DataFrame:
 
 def _icao_month_rows(spark: SparkSession, root: str) -> DataFrame:
     df = _feed_lines(spark, root, fd.ICAO)
-    year = parse_count(f(7)).cast("int")
+    year = parse_count(f(7)).try_cast("int")
     month = month_number(f(8))
     start, end = month_bounds(year, month)
     return df.select("path", "line_no", f(8).alias("raw"), month.alias("month"),
@@ -500,3 +500,25 @@ SELECT path, line_no, """ + ", ".join(
     f"{_amount_sql(f'tokens[{i + 1}]')} AS {name}" for name, i in (("avg", 5), ("fee", 6), ("fee_percentage", 7),
                                                                     ("total", 8))
 ) + " FROM tok"
+
+_ICAO_ROWS_SQL = f"""WITH {CURRENT_LINES_CTE},
+tok AS (SELECT path, line_no, {TOKENS_SQL} AS tokens FROM cur
+        WHERE {SOURCE_SEGMENT_SQL} = 'ICAO_DATAPLUS' AND NOT regexp_full_match(text, '{JAVA_WHITESPACE_CLASS}*')
+          AND NOT (contains(text, 'State') OR contains(text, 'Total') OR contains(text, 'Non-scheduled')
+                   OR contains(text, 'Not specified')))"""
+
+ROUTE_BY_CATEGORY_SQL = _ICAO_ROWS_SQL + """,
+cat AS (SELECT path, line_no, tokens, lower(""" + java_trim_sql("tokens[6]") + """) AS c FROM tok)
+SELECT path, line_no, """ + ", ".join(
+    f"CASE WHEN c = '{cat}' THEN CAST({count_sql(f'tokens[{i + 1}]')} AS DOUBLE) END AS {name}"
+    for name, cat, i in (("depdom", "domestic", 9), ("arrdom", "domestic", 10), ("totdom", "domestic", 11),
+                         ("depint", "international", 9), ("arrint", "international", 10),
+                         ("totint", "international", 11))
+) + " FROM cat"
+
+MONTH_NAME_PERIOD_SQL = _ICAO_ROWS_SQL + f""",
+ym AS (SELECT t.path, t.line_no, {count_sql('t.tokens[8]')} AS y, m.pos AS m
+       FROM tok t LEFT JOIN {MONTHS_SQL} ON lower({java_trim_sql('t.tokens[9]')}) = m.month),
+d AS (SELECT path, line_no, CASE WHEN y BETWEEN 1 AND 9999 AND m IS NOT NULL
+                                 THEN make_date(CAST(y AS INTEGER), m, 1) END AS valid_from FROM ym)
+SELECT path, line_no, valid_from, last_day(valid_from) AS valid_to FROM d"""
