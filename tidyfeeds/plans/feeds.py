@@ -530,7 +530,7 @@ DHMI = FeedSpec(
 
 def icao_fields() -> dict[str, Column]:
     name, code = split_name_code(f(3))
-    start, end = month_bounds(parse_count(f(7)).cast("int"), month_number(f(8)))
+    start, end = month_bounds(parse_count(f(7)).try_cast("int"), month_number(f(8)))
     routed = route_by_category(f(5), count(9), count(10), count(11))
     return {"origin_airport_name": name, "origin_airport_iata": code,
             "valid_from": start, "valid_to": end, **routed}
