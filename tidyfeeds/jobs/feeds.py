@@ -432,3 +432,29 @@ tok AS (SELECT line_no, {tokens_sql('^')} AS tokens FROM cur WHERE {_NAME_SQL} =
 SELECT line_no, tokens[1] AS country_code, tokens[2] AS country_name, tokens[3] AS continent_code,
        tokens[4] AS continent_name
 FROM tok"""
+
+_ACSA_FROM, _ACSA_TO = _row_period_sql("tokens[5]", "tokens[6]")
+_ACSA_MEASURES = ("arrdom", "arrint", "arrtot", "depdom", "depint", "deptot", "tottot")
+FEED_ACSA_SQL = feed_rows_sql(f"{SOURCE_SEGMENT_SQL} = 'ACSA'", "contains(text, 'airport')") + "\nSELECT " + \
+    facts_select_sql({
+        "paxtype": "tokens[1]", "paxsource": "'ACSA'",
+        "fullname": "fullname", "capture_date": "capture_date", "valid_from": _ACSA_FROM, "valid_to": _ACSA_TO,
+        "origin_airport_iata": java_trim_sql("tokens[2]"), "origin_airport_icao": java_trim_sql("tokens[3]"),
+        "origin_airport_name": java_trim_sql("tokens[4]"),
+        **{m: f"nullif({count_sql(f'tokens[{7 + i}]')}, 0)" for i, m in enumerate(_ACSA_MEASURES)},
+    }) + " FROM rows"
+
+_DHMI_SKIP = ("YILI", "TÜM UÇAK TRAFİĞİ", "YILI OCAK AYI", "Havalimanları", "İç Hat", "Dış Hat", "Toplam",
+              "Kesin Olmayan", "Hava Alanları", "Havaalanları", "Gelen-Giden", "Passenger Traffic", "Yolcu Trafiği")
+FEED_DHMI_SQL = feed_rows_sql(
+    f"{SOURCE_SEGMENT_SQL} = 'DHMI'", "NOT (" + " OR ".join(f"contains(text, '{w}')" for w in _DHMI_SKIP) + ")",
+) + """,
+stops AS (SELECT path, min(line_no) AS stop FROM rows WHERE contains(text, 'DHMİ TOPLAMI') GROUP BY path),
+kept AS (SELECT r.*, nullif(""" + java_trim_sql("replace(replace(r.tokens[1], chr(9), ''), '(*)', '')") + """, '') AS name
+         FROM rows r LEFT JOIN stops s ON r.path = s.path WHERE s.stop IS NULL OR r.line_no < s.stop)
+SELECT """ + facts_select_sql({
+    "paxtype": "'airport'", "paxsource": "'DHMI'",
+    "fullname": "fullname", "capture_date": "capture_date", "valid_from": "valid_from", "valid_to": "valid_to",
+    "origin_airport_name": "name", "totdom": count_sql("tokens[5]"), "totint": count_sql("tokens[6]"),
+    "tottot": count_sql("tokens[7]"),
+}) + " FROM kept WHERE name IS NOT NULL"
