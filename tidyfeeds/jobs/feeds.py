@@ -458,3 +458,21 @@ SELECT """ + facts_select_sql({
     "origin_airport_name": "name", "totdom": count_sql("tokens[5]"), "totint": count_sql("tokens[6]"),
     "tottot": count_sql("tokens[7]"),
 }) + " FROM kept WHERE name IS NOT NULL"
+
+FEED_BTRE_DOMESTIC_SQL = feed_rows_sql(
+    f"starts_with({_NAME_SQL}, 'BTRE_Domestic_CityPair')",
+    f"NOT (contains(text, 'Passenger') OR contains(text, 'City-Pair')) AND {_NOT_BLANK_SQL}",
+) + """,
+stops AS (SELECT path, min(line_no) AS stop FROM rows WHERE contains(text, 'Total domestic network') GROUP BY path),
+kept AS (SELECT r.*, regexp_split_to_array(r.tokens[2], ' *- *') AS p
+         FROM rows r LEFT JOIN stops s ON r.path = s.path WHERE s.stop IS NULL OR r.line_no < s.stop),
+parts AS (SELECT *, len(p) - coalesce(nullif(list_position(list_transform(list_reverse(p), lambda x: x <> ''), true), 0)
+                                      - 1, len(p)) AS n
+          FROM kept)
+SELECT """ + facts_select_sql({
+    "paxtype": "'citypair'", "paxsource": "'BTRE'",
+    "fullname": "fullname", "capture_date": "capture_date", "valid_from": "valid_from", "valid_to": "valid_to",
+    "origin_city_name": java_trim_sql("CASE WHEN n >= 1 THEN p[1] END"),
+    "destination_city_name": java_trim_sql("CASE WHEN n >= 2 THEN p[2] END"),
+    "tottot": count_sql("tokens[4]", " "),
+}) + " FROM parts"
