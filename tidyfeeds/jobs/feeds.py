@@ -476,3 +476,28 @@ SELECT """ + facts_select_sql({
     "destination_city_name": java_trim_sql("CASE WHEN n >= 2 THEN p[2] END"),
     "tottot": count_sql("tokens[4]", " "),
 }) + " FROM parts"
+
+
+def _filled_sql(expr: str) -> str:
+    """Fill-down of one field over a file's rows (null and '' inherit)."""
+    return (f"coalesce(last_value(CASE WHEN {expr} <> '' THEN {expr} END IGNORE NULLS) OVER w, "
+            f"first_value({expr}) OVER w)")
+
+
+_KAC_LEGS = (("arrdom", 8, False), ("depdom", 9, True), ("arrint", 11, True), ("depint", 12, False))
+FEED_KAC_SQL = feed_rows_sql(f"{SOURCE_SEGMENT_SQL} = 'KAC'", "NOT contains(text, 'total')", separator="^") + """,
+filled AS (SELECT rows.*, """ + ", ".join(f"{_filled_sql(f'tokens[{i + 1}]')} AS e{i}" for i in range(3, 7)) + """
+           FROM rows WINDOW w AS (PARTITION BY path ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+legs AS (""" + "\nUNION ALL ".join(
+    f"SELECT *, '{name}' AS dir, {'e5' if swapped else 'e3'} AS o_iata, {'e6' if swapped else 'e4'} AS o_name, "
+    f"{'e3' if swapped else 'e5'} AS d_iata, {'e4' if swapped else 'e6'} AS d_name, "
+    f"{count_sql(f'tokens[{field + 1}]', ',')} AS value FROM filled"
+    for name, field, swapped in _KAC_LEGS
+) + """)
+SELECT dir, """ + facts_select_sql({
+    "paxtype": "'airportpairairline'", "paxsource": "'KAC'",
+    "fullname": "fullname", "capture_date": "capture_date", "valid_from": "valid_from", "valid_to": "valid_to",
+    "origin_airport_iata": "o_iata", "origin_airport_name": "o_name",
+    "destination_airport_iata": "d_iata", "destination_airport_name": "d_name",
+    "airline_icao": "tokens[8]", "tottot": "value",
+}) + " FROM legs WHERE value IS NOT NULL"
