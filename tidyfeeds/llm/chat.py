@@ -23,8 +23,10 @@ BUDGET = 1024
 HISTORY = 256
 OPEN, CLOSE, END = "<|", "|>", "<|end|>"
 TURN = re.compile(r"<\|([^|]*)\|>\n([^|]*)<\|end\|>\n")
-WINDOWS = """conv_id long, window int, first_turn int, n_turns int, n_repeated int, n_tokens long,
-    text string, loss array<struct<start:long,end:long>>"""
+WINDOWS = (
+    "conv_id long, window int, first_turn int, n_turns int, n_repeated int, n_tokens long, "
+    "text string, loss array<struct<start:long,end:long>>"
+)
 
 
 class Window(NamedTuple):
