@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ WINDOWS = (
     "conv_id long, window int, first_turn int, n_turns int, n_repeated int, n_tokens long, "
     "text string, loss array<struct<start:long,end:long>>"
 )
+DIGESTS = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_windows"]
 
 
 class Window(NamedTuple):
@@ -126,18 +128,19 @@ def digest_chats(windows: DataFrame) -> DataFrame:
     Both are read back from the formatted windows, which proves that
     formatting lost nothing.
     """
-    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_windows long"
     window = F.struct("window", "text", "n_repeated", "loss")
     grouped = windows.groupBy("conv_id").agg(F.array_sort(F.collect_list(window)).alias("w"))
 
-    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
         for batch in batches:
             rows = []
-            for conv, texts, repeated, losses in batch.itertuples(index=False):
-                turns, learned = read_windows(list(texts), list(repeated), list(losses))
+            for row in batch.to_pylist():
+                turns, learned = read_windows(row["text"], row["n_repeated"], row["loss"])
                 whole = "".join(f"{role}\n{text}\n" for role, text in turns)
-                sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
-                rows.append((conv, len(turns), sha(whole), len(learned), sha(learned), sum(map(len, texts)), len(texts)))
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
+                size = sum(map(len, row["text"]))
+                rows.append((row["conv_id"], len(turns), sha(whole), len(learned), sha(learned), size, len(row["text"])))
+            yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=DIGESTS), preserve_index=False)
 
-    return grouped.select("conv_id", "w.text", "w.n_repeated", "w.loss").mapInPandas(digest, schema)
+    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_windows long"
+    return grouped.select("conv_id", "w.text", "w.n_repeated", "w.loss").mapInArrow(digest, schema)
