@@ -104,7 +104,7 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     url = F.col("url")
     judged = pages.select("page_id", address(url).alias("_node"), host_of(url).alias("host"), path_of(url).alias("path"))
     judged = judged.withColumn("_rule", longest_rule(F.col("host"), F.col("path"), rules))
-    groups = connected_components(link_edges(pages, redirects)).select(F.col("node").alias("_node"), "component")
+    groups = connected_components(link_edges(pages, redirects)).withColumnRenamed("node", "_node")
     host, path = F.regexp_extract("_node", "^[^/?]*", 0), F.regexp_extract("_node", r"^[^/?]*([^?]*)", 1)
     # Aliases that are no pages themselves carry decisions too.
     decided = (
@@ -112,7 +112,7 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
         .groupBy("component")
         .agg(F.min("_verdict").alias("_verdict"))  # "allow" before "block"
     )
-    grouped = judged.join(groups, "_node", "left").join(decided, "component", "left")
+    grouped = judged.join(groups.join(decided, "component"), "_node", "left")
     return grouped.select(
         "page_id",
         "host",
