@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tidyfeeds.session import checkpoint_dir
 
+LINKS_PER_TASK = 200_000  # small graphs are read by few tasks, which leave few shuffle files
+
 
 def _smallest(edges: DataFrame) -> DataFrame:
     """For each ``a``, the smallest of it and its neighbours ``b``, as ``low``."""
@@ -31,6 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if now == state or not now[0]:
             break
         state = now
+        stars = stars.coalesce(1 + now[0] // LINKS_PER_TASK)
         both = stars.union(stars.select("b", "a"))
         larger = both.join(_smallest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         down = larger.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
