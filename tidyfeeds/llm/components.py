@@ -33,17 +33,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if now == state or not now[0]:
             break
         state = now
-        stars = stars.coalesce(1 + now[0] // LINKS_PER_TASK)
+        tasks = 1 + now[0] // LINKS_PER_TASK
+        stars = stars.coalesce(tasks)
         both = stars.union(stars.select("b", "a"))
         larger = both.join(_smallest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        down = larger.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
+        down = larger.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").coalesce(tasks).distinct()
         low = _smallest(down)
         stars = (
             down.join(low, "a")
             .select(F.col("b").alias("a"), F.col("low").alias("b"))
             .union(low.select("a", F.col("low").alias("b")))
             .where("a <> b")
+            .coalesce(tasks)
             .distinct()
+            .coalesce(tasks)
             .checkpoint()
         )
     roots = stars.select(F.col("b").alias("node")).distinct().select("node", F.col("node").alias("component"))

@@ -133,6 +133,16 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, least_score: float = LEAS
     return measured.withColumn("quality", q.withField("base_failed", failed).withField("kept", ~failed & (q["score"] >= least_score)))
 
 
+def drop_rejected(docs: DataFrame, trusted: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
+    """The documents that ``judge_quality`` keeps, with their columns.
+
+    A filter would be pushed below the measures and compute them again for
+    each of its terms; a generator is not.
+    """
+    judged = judge_quality(docs, trusted, least_score)
+    return judged.select(*docs.columns, F.explode(F.filter(F.array("quality"), lambda q: q["kept"])).alias("_kept")).drop("_kept")
+
+
 def trusted_documents(labels: DataFrame, most: int = TRUSTED_DOCUMENTS) -> DataFrame:
     """``doc_id`` of documents labelled as good: all of them, or ``most`` chosen by a hash of the id."""
     good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
