@@ -345,12 +345,10 @@ def month_name_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_dates(spark: SparkSession, root: str) -> DataFrame:
-    """Sales dates and airline validity dates read as dates."""
+    """Sales dates and airline validity dates read as dates; null on header and summary lines."""
     sales = current(spark, root, stem="segment_sales", separator=fd.SEGMENT_SALES_SEPARATOR)
-    sales = drop_lines_containing(sales, fd.SEGMENT_SALES_SKIP)
     sales = sales.select("path", "line_no", F.lit(2).alias("field"), f(2).alias("raw"))
     airlines = current(spark, root, name_regex=r"^airlines_ref[.]csv$")
-    airlines = drop_lines_containing(airlines, ("3char_code",))
     airlines = airlines.select("path", "line_no", F.explode(F.array(
         F.struct(F.lit(2).alias("field"), f(2).alias("raw")),
         F.struct(F.lit(3).alias("field"), f(3).alias("raw")))).alias("d")).select("path", "line_no", "d.*")

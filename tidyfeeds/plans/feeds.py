@@ -143,9 +143,9 @@ ANAC_SECTION_SKIP = ("Discriminação", "INFRAERO", "Movimento", "CABOTAGEM", "S
 
 
 def anac_section_rows(lines: DataFrame, stem: str = "anac_mensal", label: int = 1,
-                      keep_all: bool = False, current: bool = False) -> DataFrame:
+                      keep_all: bool = False, current: bool = False, require_layout: bool = True) -> DataFrame:
     """Current lines of outlined sheets with their section classes carried down."""
-    spec = FeedSpec(name="anac_sections", stem=stem, skip_words=ANAC_SECTION_SKIP,
+    spec = FeedSpec(name="anac_sections", stem=stem, skip_words=ANAC_SECTION_SKIP, require_layout=require_layout,
                     fields=lambda: {"label": f(label)})
     df = prepare_lines(spec, lines, current)
     return flatten_sections(df, "label", keep_all=keep_all)
@@ -193,7 +193,7 @@ def anac_totals_rows(lines: DataFrame, current: bool = False, stems: tuple[str,
     for stem, label, total, drop_contains in layouts:
         if stem not in stems:
             continue
-        df = anac_section_rows(lines, stem, label, current=current)
+        df = anac_section_rows(lines, stem, label, current=current, require_layout=False)
         label_text = trim_java("label")
         dropped = label_text == "NACIONAL"
         for word in drop_contains:
@@ -496,7 +496,7 @@ def destatis_international(arrival: bool, countries: bool) -> FeedSpec:
 
 def feed_dgca(lines: DataFrame, year: int | None = None, current: bool = False) -> DataFrame:
     """Monthly airline passengers; ``year`` defaults to the path's validity year."""
-    spec = FeedSpec(name="dgca", stem="dgca_airlines", require_layout=year is None,
+    spec = FeedSpec(name="dgca", stem="dgca_airlines", require_layout=False,
                     keep_words=tuple(m.upper() for m in MONTHS))
     df = prepare_lines(spec, lines, current)
     return df.select(

@@ -17,6 +17,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
@@ -206,7 +207,7 @@ def decode_batches(batches, pattern: str | None = None):
             except NoMatchingSheet as exc:
                 emit(path, None, None, None, None, exc.sheets, str(exc))
                 continue
-            except (WorkbookError, zipfile.BadZipFile, ET.ParseError, KeyError, EOFError, OSError) as exc:
+            except (WorkbookError, zipfile.BadZipFile, zlib.error, ET.ParseError, KeyError, IndexError, EOFError, OSError, ValueError, RuntimeError) as exc:
                 emit(path, None, None, None, None, None, f"{type(exc).__name__}: {exc}")
                 continue
             for sheet, sheet_no, row_no, tokens in rows:
