@@ -28,7 +28,10 @@ WINDOWS = (
     "conv_id long, window int, first_turn int, n_turns int, n_repeated int, n_tokens long, "
     "text string, loss array<struct<start:long,end:long>>"
 )
-DIGESTS = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_windows"]
+DIGESTS = pa.schema({
+    "conv_id": pa.int64(), "n_turns": pa.int64(), "turns_sha256": pa.string(), "loss_chars": pa.int64(),
+    "loss_sha256": pa.string(), "formatted_chars": pa.int64(), "n_windows": pa.int64(),
+})
 
 
 class Window(NamedTuple):
@@ -140,7 +143,7 @@ def digest_chats(windows: DataFrame) -> DataFrame:
                 whole = "".join(f"{role}\n{text}\n" for role, text in turns)
                 size = sum(map(len, row["text"]))
                 rows.append((row["conv_id"], len(turns), sha(whole), len(learned), sha(learned), size, len(row["text"])))
-            yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=DIGESTS), preserve_index=False)
+            yield pa.RecordBatch.from_pylist([dict(zip(DIGESTS.names, row, strict=True)) for row in rows], DIGESTS)
 
     schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_windows long"
     return grouped.select("conv_id", "w.text", "w.n_repeated", "w.loss").mapInArrow(digest, schema)
