@@ -14,11 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-#: The classifier is fitted on so many documents of each language.
+#: The classifier is fitted on about so many documents of each language.
 DOCUMENTS_PER_LANGUAGE = 2_000
 #: It keeps the most frequent words and n-grams.
 WORDS, GRAMS = 60_000, 40_000
@@ -40,15 +40,17 @@ def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
 
 
 def fit(labelled: DataFrame, documents: int = DOCUMENTS_PER_LANGUAGE) -> Model:
-    """A model of ``text`` by ``lang``, from up to ``documents`` rows of each language.
+    """A model of ``text`` by ``lang``, from about ``documents`` rows of each language.
 
-    Those are chosen by a hash of ``doc_id``.  Rows without text or language
-    teach nothing; without any, the model knows no language.
+    A language with more rows than that is sampled by a hash of ``doc_id``, in
+    proportion, so that no task ranks a whole language.  Rows without text or
+    language teach nothing; without any, the model knows no language.
     """
-    rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL AND doc_id IS NOT NULL")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = rows.select("doc_id", "lang").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= documents)
-    sample = rows.select("doc_id", "text", "lang").join(F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"])
+    rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "text", "lang")
+    held = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("held"))
+    place = F.xxhash64("doc_id") / F.pow(F.lit(2.0), F.lit(64)) + 0.5
+    # One row a language, as the model has one column for each.
+    sample = rows.join(F.broadcast(held), "lang").where(place * F.col("held") <= documents)
     words = (
         sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("token"))
         .groupBy("token", "lang")
