@@ -86,3 +86,16 @@ def test_replayed_micro_batch_keeps_its_rows(spark, data_dir, tmp_path):
     incremental.process_batch(spark, batch, 0, manifest, out, landing)
     assert normalized(spark.read.parquet(f"{out}/facts/batch=0").collect()) == first
     assert len(first) > 0
+
+
+def test_refresh_replaces_exactly_the_covered_months(spark, data_dir, tmp_path):
+    """A month rerun without any input ends up empty; the others keep their rows."""
+    root, empty, table = f"{data_dir}/sf0.001", str(tmp_path / "empty"), str(tmp_path / "table")
+    spark.read.parquet(f"{root}/report_lines.parquet").limit(0).write.parquet(f"{empty}/report_lines.parquet")
+    spark.read.parquet(f"{root}/feed_manifest.parquet").write.parquet(f"{empty}/feed_manifest.parquet")
+    first = ingest.refresh_partition(spark, root, "bts_t100", table=table).collect()
+    months = sorted({str(r.capture_date) for r in first})
+    assert len(months) > 1
+    after = ingest.refresh_partition(spark, empty, "bts_t100", months[:1], table)
+    assert normalized(after.collect()) == normalized([r for r in first if str(r.capture_date) != months[0]])
+    assert ingest.refresh_partition(spark, empty, "bts_t100", table=table).count() == 0
