@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import normalized
 from tidyfeeds.jobs import feeds, ingest, lines
@@ -88,6 +89,39 @@ def test_replayed_micro_batch_keeps_its_rows(spark, data_dir, tmp_path):
     assert len(first) > 0
 
 
+def test_later_calls_take_only_new_deliveries(spark, data_dir, tmp_path):
+    """Calls over a growing table: unmatched paths only, then older deliveries, all, and nothing new."""
+    root, out = f"{data_dir}/sf0.001", str(tmp_path / "out")
+    table = spark.read.parquet(f"{root}/report_lines.parquet")
+    unmatched = table.limit(3).withColumn("path", F.lit("unmatched/notes.txt"))
+    seconds = F.unix_timestamp("delivered_at")
+    older = table.where(seconds < table.select(F.median(seconds)).first()[0])
+    manifest = spark.read.parquet(f"{root}/feed_manifest.parquet").where(F.col("spec").isin("dhmi", "kac"))
+    rows, counts = [], []
+    for step, lines_now in enumerate([unmatched, unmatched.union(older), unmatched.union(table), unmatched.union(table)]):
+        now = str(tmp_path / f"landing{step}")
+        lines_now.write.parquet(f"{now}/report_lines.parquet")
+        manifest.write.parquet(f"{now}/feed_manifest.parquet")
+        rows.append(normalized(incremental.ingest_incremental(spark, now, out).collect()))
+        counts.append(spark.read.parquet(f"{out}/_landing/lines").count())
+    assert rows[0] == []
+    assert rows[2] == rows[3] == normalized(ingest.ingest_landing_zone(spark, now, str(tmp_path / "batch")).collect())
+    assert len(rows[2]) > 0
+    assert counts[0] == 3 and counts[1] < counts[2] == counts[3] == 3 + table.count()
+
+
+def test_building_a_text_feed_starts_no_job(spark, data_dir):
+    feeds.feed_dhmi(spark, f"{data_dir}/sf0.001")  # reading a table's schema may start one
+    spark.sparkContext.setJobGroup("plan only", "")
+    spark.range(1).collect()
+    lines_table = lines.report_lines(spark, f"{data_dir}/sf0.001")
+    before = len(spark.sparkContext.statusTracker().getJobIdsForGroup("plan only"))
+    ingest.fd.FEEDS["dhmi"](lines_table)
+    after = len(spark.sparkContext.statusTracker().getJobIdsForGroup("plan only"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < before == after
+
+
 def test_refresh_replaces_exactly_the_covered_months(spark, data_dir, tmp_path):
     """A month rerun without any input ends up empty; the others keep their rows."""
     root, empty, table = f"{data_dir}/sf0.001", str(tmp_path / "empty"), str(tmp_path / "table")

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tidyfeeds.functions.text import contains_any, trim_java
-from tidyfeeds.operators.joins import broadcast_if_small
 from tidyfeeds.session import checkpoint_dir
 from tidyfeeds.sources.landing import block_of
 
@@ -113,18 +112,20 @@ def stop_at_marker(df: DataFrame, markers: Iterable[str], text_col: str = "text"
                    partition_by: Sequence[str] = ("path",), order_by: str = "line_no") -> DataFrame:
     """Drop the first line containing a marker and every line after it.
 
-    The markers are found with a filter, reduced to one row per file and
-    joined back, so no file is ever ordered as a whole.
+    Each block's first marker is carried to the later blocks of its file, so
+    no file is ever ordered or gathered as a whole.
     """
     markers = [m for m in markers if m]
     if not markers:
         return df
     keys = list(partition_by)
-    stops = (df.filter(contains_any(text_col, markers))
-             .groupBy(*keys).agg(F.min(order_by).alias("_stop")))
-    # One row per file: broadcast when small, so a large file is never
-    # gathered in one task by a shuffle on the file key alone.
-    return (df.join(broadcast_if_small(stops), keys, "left")
+    df = _ensure_block(df, order_by)
+    first = F.min(F.when(contains_any(text_col, markers), F.col(order_by)))
+    w_so_far = (Window.partitionBy(*keys).orderBy(BLOCK)
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    stops = (df.groupBy(*keys, BLOCK).agg(first.alias("_stop"))
+             .withColumn("_stop", F.min("_stop").over(w_so_far)))
+    return (df.join(stops, [*keys, BLOCK], "left")
             .filter(F.col("_stop").isNull() | (F.col(order_by) < F.col("_stop")))
             .drop("_stop"))
 

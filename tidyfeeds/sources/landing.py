@@ -7,21 +7,16 @@ each line once, ordered by ``line_no``.
 
 Scale notes
 -----------
-* The latest delivery per path is a ``groupBy(path)`` with partial
-  aggregation: its output has one row per file, not per line.  It is joined
-  back on ``(path, delivered_at)``; adaptive execution broadcasts it when the
-  measured size is small and otherwise plans a sort-merge join that splits a
-  skewed file's partition.
-* Repeated lines (whole copies) are removed with one shuffle keyed by ``(path, _block)``,
-  where ``_block`` is a fixed-width range of ``line_no``.  The same
-  partitioning serves the ordered operators later (fill-down, numbering), so
-  a file holding a tenth of all lines is spread over many tasks instead of
-  one.
+* A block is a fixed range of a file's line numbers.  Lines meet the latest
+  delivery of their path block by block, so a file that holds a large share of
+  all lines is spread over many tasks, and one plan serves every size.
+* Repeated lines, the latest delivery and the ordered operators all work on
+  ``(path, _block)``, so the lines are shuffled once for all three.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidyfeeds.functions.paths import (
@@ -35,7 +30,6 @@ from tidyfeeds.functions.paths import (
     normalized_file_name,
     source_segment,
 )
-from tidyfeeds.operators.joins import broadcast_if_small
 
 # Lines per ordering block.  A block is the unit one task orders; blocks of
 # one file are stitched together with small per-block summaries.
@@ -63,7 +57,7 @@ def feed_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 def block_of(line_no: Column | str = "line_no") -> Column:
     c = F.col(line_no) if isinstance(line_no, str) else line_no
-    return F.floor(c / F.lit(BLOCK_LINES)).cast("long")
+    return F.coalesce(F.floor(c / F.lit(BLOCK_LINES)).cast("long"), F.lit(-1).cast("long"))
 
 
 def files_where(lines: DataFrame, source: str | None = None, stem: str | None = None,
@@ -83,9 +77,10 @@ def files_where(lines: DataFrame, source: str | None = None, stem: str | None =
     return lines.filter(cond)
 
 
-def latest_delivery(lines: DataFrame) -> DataFrame:
-    """One row per path: its latest ``delivered_at``."""
-    return lines.groupBy("path").agg(F.max("delivered_at").alias("delivered_at"))
+def latest_by_block(lines: DataFrame) -> DataFrame:
+    """One row per block of a path, with the path's latest delivery as ``_latest``."""
+    blocks = lines.groupBy("path", block_of("line_no").alias("_block")).agg(F.max("delivered_at").alias("_latest"))
+    return blocks.withColumn("_latest", F.max("_latest").over(Window.partitionBy("path")))
 
 
 def with_path_fields(df: DataFrame, layouts=LAYOUTS) -> DataFrame:
@@ -109,18 +104,26 @@ def current_lines(lines: DataFrame, with_path_info: bool = False,
     columns; they are computed once per path, on the small per-path table,
     and unmatched paths are dropped unless ``matched_only`` is false.
     """
-    latest = latest_delivery(lines)
+    latest = latest_by_block(lines)
     if with_path_info:
         latest = with_path_fields(latest, layouts)
         if matched_only:
             latest = latest.filter(F.col("matched"))
-    # One row per file: broadcast when the file count allows, so the lines
-    # are never shuffled for this join.
-    kept = lines.join(broadcast_if_small(latest), ["path", "delivered_at"], "inner")
-    kept = kept.withColumn("_block", block_of("line_no"))
     # Rows equal in (path, delivered_at, line_no) are whole copies, so a
-    # distinct over all columns removes them.  It is a hash aggregate with
-    # no buffers (a key-only de-duplication with ``first`` would sort every
-    # line), and the (path, _block) partitioning it runs on also serves the
-    # ordered operators after it.
-    return kept.repartition("path", "_block").distinct()
+    # distinct over all columns removes them without sorting the lines.
+    unique = lines.withColumn("_block", block_of("line_no")).repartition("path", "_block").distinct()
+    # No delivery is later than the latest.  As an inequality this stays out of
+    # the join's keys, and the partitioning above serves the join too.
+    return (unique.join(latest, ["path", "_block"])
+            .filter(F.col("delivered_at") >= F.col("_latest")).drop("_latest"))
+
+
+def of_deliveries(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The lines, or rows made from them, whose delivery is among ``deliveries``.
+
+    Deliveries are matched to blocks first, so the lines of a large file don't
+    meet in one task.
+    """
+    keys = ["path", "delivered_at"]
+    blocks = lines.select(*keys, block_of("line_no").alias("_part")).distinct().join(deliveries.select(keys), keys, "left_semi")
+    return lines.withColumn("_part", block_of("line_no")).join(blocks, [*keys, "_part"], "left_semi").drop("_part")
