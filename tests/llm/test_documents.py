@@ -68,6 +68,14 @@ def test_secrets_are_found_and_masked(spark):
     assert secrets.scan_secrets(_docs(spark, [])).where(F.size("secrets") > 0).count() == 0
 
 
+def test_what_patterns_leave_of_a_random_string_is_masked():
+    # Credentials made up for this test.
+    key, value, letters = "AKIA" + "B2C3D4E5" * 2, "q9Zr4LkX7vWm2TbN8sYcH5dGf1JpQ6xRa3KeU0wM", "qZrLkXvWmTbNsYcHdGfJ"
+    found = secrets.find_secrets(f"{key}/{value} {letters}")
+    assert found == [(0, 20, "access"), (20, 61, "entropy"), (62, 82, "entropy")]
+    assert secrets.mask_text(f"{key}/{value} {letters}", found) == "[SECRET][SECRET] [SECRET]"
+
+
 def test_licences_by_sentence_rules(spark):
     apache = "# Licensed under the Apache License,\n# Version 2.0 (the License); you may not use it."
     found = {r["doc_id"]: r["licenses"] for r in licenses.scan_licenses(_docs(spark, [(1, apache), (2, "a license to sing")])).collect()}

@@ -72,13 +72,25 @@ def random_windows(run: str, least: float, window: int = WINDOW) -> Iterator[tup
         yield begin, end
 
 
+def uncovered(begin: int, end: int, spans: list[Span]) -> Iterator[tuple[int, int]]:
+    """The parts of ``begin`` to ``end`` that the sorted ``spans`` leave free."""
+    for start, stop, _ in spans:
+        if start >= end:
+            break
+        if start > begin:
+            yield begin, start
+        begin = max(begin, stop)
+    if begin < end:
+        yield begin, end
+
+
 def find_secrets(text: str, allowed: Iterable[re.Pattern] = ()) -> list[Span]:
     """All spans of a text as (start, end, kind), by start and then by kind.
 
     Patterns are searched from the left, each kind by itself, without
     overlaps; a match that is too short is dropped with all it covers.  The
-    allow list only silences ``entropy`` spans, and those never overlap
-    another kind.
+    allow list only silences ``entropy`` spans.  Those never overlap another
+    kind: where they would, what the other spans leave of them is reported.
     """
     found: list[Span] = []
     if "=" in text or ":" in text:
@@ -89,12 +101,11 @@ def find_secrets(text: str, allowed: Iterable[re.Pattern] = ()) -> list[Span]:
             found += [(at + m.start(), at + m.end(), kind) for m in pattern.finditer(run) if len(m[0]) >= least]
     known = sorted(found)
     for at, run in runs:
-        if run.isalpha() or not any(map(str.isdigit, run)) or any(p.search(run) for p in allowed):
+        if any(p.search(run) for p in allowed):
             continue
         least = next(bits for alphabet, bits in CLASSES if alphabet.fullmatch(run))
         for begin, end in random_windows(run, least):
-            if not any(s < at + end and at + begin < e for s, e, _ in known):
-                found.append((at + begin, at + end, "entropy"))
+            found += [(*rest, "entropy") for rest in uncovered(at + begin, at + end, known)]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
