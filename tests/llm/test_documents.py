@@ -82,6 +82,47 @@ def test_licences_by_sentence_rules(spark):
     assert found == {1: ["Apache-2.0"], 2: [], 7: [], 8: [], 9: []}
 
 
+GNU_NOTICE = """
+ * This {what} is free software{mark} you can redistribute it and/or modify
+ * it under the terms of the GNU {name}General Public License as published by
+ * the Free Software Foundation{comma} either version {version} of the License, or
+ * (at your option) any later version.
+ *
+ * This {what} is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU {name}General Public License for more details.
+ *
+ * You should have received a copy of the GNU {name}General Public License
+ * along with this {what}.  If not, see <https://www.gnu.org/licenses/>.
+"""
+MPL_NOTICE = """
+ * This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
+ISC_NOTICE = """
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS.
+"""
+
+
+def test_standard_notices_are_recognised(spark):
+    old = lambda name, version: GNU_NOTICE.format(what="library" if name else "program", mark=";", comma=";", name=name, version=version)
+    new = lambda name: GNU_NOTICE.format(what="program", mark=":", comma=",", name=name, version=3)
+    notices = [
+        ("GPL-2.0", old("", 2)), ("GPL-3.0", new("")), ("LGPL", old("Lesser ", "2.1")), ("LGPL", old("Library ", 2)), ("LGPL", new("Lesser ")),
+        ("AGPL-3.0", new("Affero ")), ("MPL-2.0", MPL_NOTICE), ("ISC", ISC_NOTICE),
+    ]
+    found = licenses.scan_licenses(_docs(spark, [(n, text) for n, (_, text) in enumerate(notices, 100)])).where("doc_id >= 100")
+    assert [(r["licenses"], r["unmatched"]) for r in found.orderBy("doc_id").collect()] == [([name], []) for name, _ in notices]
+
+
 def test_block_decisions_reach_aliases(spark):
     pages = [(1, "http://a.net/x"), (2, "http://b.com/de/x"), (3, "HTTP://EXAMPLE.org/es/1?q"), (4, None), (5, "no address")]
     redirects = spark.createDataFrame([("http://a.net/x", "http://c.net/y"), ("http://c.net/y", "http://b.com/de/x")], "source string, target string")

@@ -23,11 +23,23 @@ SENTENCES = (
     ("mit-as-is", r"the software is provided .?as is.?, without warranty of any kind"),
     ("gpl3-under", r"licensed under the (gnu general public license|gnu gpl|gpl),? ?(version|v) ?3"),
     ("gpl2-under", r"licensed under the (gnu general public license|gnu gpl|gpl),? ?(version|v) ?2"),
-    ("gpl3-redistribute", r"redistribute it and/or modify it under the terms of the gnu general public license.* version 3"),
-    ("gpl2-redistribute", r"redistribute it and/or modify it under the terms of the gnu general public license.* version 2"),
-    ("lgpl-redistribute", r"redistribute it and/or modify it under the terms of the gnu lesser general public license"),
+    ("agpl3-under", r"licensed under the (gnu affero general public license|gnu agpl|agpl),? ?(version |v\.? ?)?3"),
+    ("gpl3-redistribute", r"redistribute it and or modify it under the terms of the gnu general public license.* version 3"),
+    ("gpl2-redistribute", r"redistribute it and or modify it under the terms of the gnu general public license.* version 2"),
+    ("gpl-redistribute", r"redistribute it and or modify it under the terms of the gnu general public license"),
+    ("lgpl-redistribute", r"redistribute it and or modify it under the terms of the gnu (lesser|library) general public license"),
+    ("agpl-redistribute", r"redistribute it and or modify it under the terms of the gnu affero general public license"),
+    ("gnu-version-3", r"^(either )?version 3 of the license"),
+    ("gnu-version-2", r"^(either )?version 2(\.1)? of the license"),
     ("gpl-hope", r"distributed in the hope that it will be useful, but without any warranty"),
-    ("gpl-received", r"you should have received a copy of the gnu (lesser )?general public license"),
+    ("gpl-received", r"you should have received a copy of the gnu (lesser |library |affero )?general public license"),
+    ("mpl2-terms", r"this source code form is subject to the terms of the mozilla public license"),
+    ("mpl2-copy", r"if a copy of the mpl was not distributed with this file"),
+    ("mpl2-under", r"(released|licensed|distributed|available) under the (terms of the )?(mozilla public license|mpl),?( version| v\.?)?[ -]?2\.0"),
+    ("mpl11-subject", r"subject to the mozilla public license,? version 1\.1"),
+    ("isc-grant", r"permission to use, copy, modify,? and (or )?distribute this software for any purpose with or without fee is hereby granted, provided that"),
+    ("isc-as-is", r"the software is provided .?as is.? and .* disclaims? all warranties"),
+    ("isc-under", r"(released|licensed|distributed|available) under the (terms of the )?isc licen[sc]e"),
     ("bsd-redistribution", r"redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("bsd-source", r"redistributions of source code must retain the above copyright notice"),
     ("bsd-binary", r"redistributions in binary form must reproduce the above copyright notice"),
@@ -37,6 +49,8 @@ SENTENCES = (
     ("cc-by", r"licensed under (a )?(cc|creative commons) (by|attribution)( |-)4\.0"),
     ("all-rights", r"all rights reserved"),
 )
+# The sentences that end each GNU notice.
+GNU_END = ("gpl-hope", "gpl-received")
 # Rules in order: licence and the sentences that state it.
 RULES = (
     ("Apache-2.0", ("apache-under", "apache-not-except", "apache-copy-at", "apache-as-is")),
@@ -45,14 +59,36 @@ RULES = (
     ("MIT", ("mit-grant", "mit-notice", "mit-as-is")),
     ("MIT", ("mit-grant", "mit-notice")),
     ("MIT", ("mit-under",)),
-    ("GPL-3.0", ("gpl3-redistribute", "gpl-hope", "gpl-received")),
+    ("GPL-3.0", ("gpl3-redistribute", *GNU_END)),
     ("GPL-3.0", ("gpl3-redistribute",)),
+    ("GPL-3.0", ("gpl-redistribute", "gnu-version-3", *GNU_END)),
+    ("GPL-3.0", ("gpl-redistribute", "gnu-version-3")),
     ("GPL-3.0", ("gpl3-under",)),
-    ("GPL-2.0", ("gpl2-redistribute", "gpl-hope", "gpl-received")),
+    ("GPL-2.0", ("gpl2-redistribute", *GNU_END)),
     ("GPL-2.0", ("gpl2-redistribute",)),
+    ("GPL-2.0", ("gpl-redistribute", "gnu-version-2", *GNU_END)),
+    ("GPL-2.0", ("gpl-redistribute", "gnu-version-2")),
     ("GPL-2.0", ("gpl2-under",)),
-    ("LGPL", ("lgpl-redistribute", "gpl-hope", "gpl-received")),
+    ("LGPL", ("lgpl-redistribute", "gnu-version-3", *GNU_END)),
+    ("LGPL", ("lgpl-redistribute", "gnu-version-3")),
+    ("LGPL", ("lgpl-redistribute", "gnu-version-2", *GNU_END)),
+    ("LGPL", ("lgpl-redistribute", "gnu-version-2")),
+    ("LGPL", ("lgpl-redistribute", *GNU_END)),
     ("LGPL", ("lgpl-redistribute",)),
+    ("AGPL-3.0", ("agpl-redistribute", "gnu-version-3", *GNU_END)),
+    ("AGPL-3.0", ("agpl-redistribute", "gnu-version-3")),
+    ("AGPL-3.0", ("agpl-redistribute", *GNU_END)),
+    ("AGPL-3.0", ("agpl-redistribute",)),
+    ("AGPL-3.0", ("agpl3-under",)),
+    ("MPL-2.0", ("mpl2-terms", "mpl2-copy")),
+    ("MPL-2.0", ("mpl2-terms",)),
+    ("MPL-2.0", ("mpl2-under",)),
+    ("MPL-1.1", ("mpl11-subject", "apache-not-except", "apache-copy-at")),
+    ("MPL-1.1", ("mpl11-subject", "apache-not-except")),
+    ("MPL-1.1", ("mpl11-subject",)),
+    ("ISC", ("isc-grant", "isc-as-is")),
+    ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-under",)),
     ("BSD-3-Clause", ("bsd-redistribution", "bsd-source", "bsd-binary", "bsd-endorse")),
     ("BSD-2-Clause", ("bsd-redistribution", "bsd-source", "bsd-binary")),
     ("CC-BY-NC-4.0", ("cc-by-nc",)),
