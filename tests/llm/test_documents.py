@@ -131,6 +131,27 @@ def test_block_decisions_reach_aliases(spark):
     assert verdicts == {1: (None, "block"), 2: ("com/de/", "block"), 3: ("example.org/es/", "block"), 4: (None, "allow"), 5: (None, "allow")}
 
 
+def test_links_in_any_case_and_relative_links_join_aliases(spark):
+    pages = [
+        (1, "http://b.com/x/y", '<META HTTP-EQUIV="REFRESH" CONTENT="0; URL=/de/1">'),
+        (2, "http://b.com/x/z", '<LINK REL="CANONICAL" HREF="../de/2">'),
+        (3, "http://a.net", "<link rel=canonical href='//b.com/de/3'>"),
+        (4, "http://b.com/de", '<link rel="canonical" href="mailto:de/4">'),
+    ]
+    judged = urls.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r["page_id"]: r["verdict"] for r in judged.collect()} == {1: "block", 2: "block", 3: "block", 4: "allow"}
+
+
+def test_relative_targets_resolve_against_the_page(spark):
+    cases = {
+        "/de/1": "a.net/de/1", "c": "a.net/x/c", "./c?k=1#f": "a.net/x/c?k=1", "../../c/.": "a.net/c/", "..": "a.net/", "?k=2": "a.net/x/y?k=2",
+        "//B.com/x": "b.com/x", "https://b.com": "b.com", "javascript:go()": None, "": None,
+    }
+    targets = spark.createDataFrame([(t, "http://a.net/x/y?q") for t in cases], "target string, url string")
+    found = targets.select("target", urls.resolved(F.col("target"), F.col("url")).alias("b")).collect()
+    assert {r["target"]: r["b"] for r in found} == cases
+
+
 @pytest.mark.parametrize("least", [0.95])
 def test_language_of_held_out_documents(spark, data_dir, least):
     root = f"{data_dir}/sf0.01"

@@ -46,6 +46,33 @@ def address(url: Column) -> Column:
     return F.when(host_of(url) != "", F.concat(host_of(url), path_of(url), query))
 
 
+def without_dots(path: Column) -> Column:
+    """The path with its ``.`` and ``..`` segments resolved."""
+    none = F.array().cast("array<string>")
+    kept = F.aggregate(
+        F.split(F.substring(path, 2, 1 << 30), "/"),
+        none,
+        lambda done, part: F.when(part == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(part == ".", done)
+        .otherwise(F.array_append(done, part)),
+    )
+    end = F.when(path.rlike(r"/\.\.?$") & (F.size(kept) > 0), F.lit("/")).otherwise(F.lit(""))
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.concat(F.lit("/"), F.array_join(kept, "/"), end)).otherwise(path)
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """Host, path and query of a link's target, read from the page at ``url``; null if it is no page address."""
+    path, query = F.regexp_extract(target, "^[^?#]*", 0), F.regexp_extract(target, r"^[^?#]*(\?[^#]*)", 1)
+    folder = F.regexp_extract(F.concat(F.lit("/"), F.substring(path_of(url), 2, 1 << 30)), "^.*/", 0)
+    full = F.when(path == "", path_of(url)).otherwise(without_dots(F.when(F.startswith(path, F.lit("/")), path).otherwise(F.concat(folder, path))))
+    return (
+        F.when(target == "", None)
+        .when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), address(target))
+        .when(F.startswith(target, F.lit("//")), address(F.concat(F.lit("http:"), target)))
+        .when(host_of(url) != "", F.concat(host_of(url), full, query))
+    )
+
+
 def canonical(url: Column) -> Column:
     """The address under which sites list a page: no ``www.`` or ``m.``, tracking, ``.html`` or final slash."""
     host = F.regexp_replace(host_of(url), r"^(www|m)\.", "")
@@ -78,13 +105,15 @@ def link_edges(pages: DataFrame, redirects: DataFrame | None = None) -> DataFram
     """Pairs (``a``, ``b``) of addresses that stand for the same page.
 
     They come from canonical links and refresh redirects in the pages' HTML,
+    absolute or relative to the page's own address,
     from the canonical form of every page's own address, and from a table of
     ``redirects`` (``source``, ``target``), if given.
     """
     targets = [canonical(F.col("url"))]
     if "html" in pages.columns:
-        linked = lambda cue, pattern: F.when(F.col("html").contains(cue), F.regexp_extract("html", pattern, 1))
-        targets += [address(linked("anonical", CANONICAL)), address(linked("efresh", REFRESH))]
+        linked = [F.regexp_extract("html", pattern, 1).alias(name) for name, pattern in (("_canonical", CANONICAL), ("_refresh", REFRESH))]
+        pages = pages.select("url", *linked)
+        targets += [resolved(F.col(name), F.col("url")) for name in ("_canonical", "_refresh")]
     edges = pages.select(address(F.col("url")).alias("a"), F.explode(F.array(*targets)).alias("b"))
     if redirects is not None:
         for form in (address, canonical):
