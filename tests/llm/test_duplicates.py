@@ -42,6 +42,18 @@ def test_near_copies_share_a_class(docs):
     assert [classes[i] for i in (900, 901, 902, 903, 904, None)] == [900, 901, 902, 903, 903, 903]
 
 
+def test_pairs_in_a_large_family_are_linked(spark, monkeypatch):
+    """All texts are 0.75 similar by their template, and each has one partner at 0.85."""
+    monkeypatch.setattr(near_duplicates, "shingle_weights", lambda docs: np.ones(1 << near_duplicates.CELL_BITS))
+    rng = random.Random(8)
+    template, rows = _words(rng, 343), []
+    for pair in range(0, 300, 2):
+        shared = _words(rng, 25)
+        rows += [(pair + k, " ".join(template + shared + _words(rng, 32))) for k in (0, 1)]
+    classes = near_duplicates.group_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [row["doc_id"] for row in classes if row["class_id"] != row["doc_id"] // 2 * 2] == []
+
+
 def test_one_document_of_each_class_stays(docs):
     kept = near_duplicates.drop_copies(docs)
     assert kept.columns == docs.columns
