@@ -39,6 +39,16 @@ def test_benchmark_items_are_found_in_long_documents(spark):
     assert decontaminate.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_finds_do_not_depend_on_the_number_of_passes(spark, monkeypatch):
+    texts = [" ".join(f"item{n}x{k}" for k in range(30)) for n in range(4)]
+    docs = _docs(spark, [(1, texts[0]), (1, texts[0]), (None, texts[1]), (None, f"{texts[1]} more")])
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    blocks = decontaminate.item_blocks
+    monkeypatch.setattr(decontaminate, "item_blocks", lambda benchmark: blocks(benchmark, 1))
+    found = [(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(docs, items).collect()]
+    assert sorted(found, key=str) == [(1, 0), (1, 0), (None, 1), (None, 1)]
+
+
 def _repeated(words: list[str]) -> int:
     runs = [tuple(words[k : k + 8]) for k in range(len(words) - 7)]
     return len({k + j for k, run in enumerate(runs) if runs.count(run) > 1 for j in range(8)})

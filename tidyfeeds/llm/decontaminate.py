@@ -144,7 +144,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = CONTAINMENT
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     items = benchmark.withColumn("item_id", F.col("item_id").cast("long"))
     passes = [texts.mapInArrow(scan(index), "doc_id long, item_id long, containment double") for index in item_blocks(items)]
-    return reduce(DataFrame.union, passes).distinct() if len(passes) > 1 else passes[0]
+    return reduce(DataFrame.union, passes)
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, least: float = CONTAINMENT) -> DataFrame:
