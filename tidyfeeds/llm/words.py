@@ -49,12 +49,12 @@ def _plain_bytes() -> bytes:
     return bytes(32 if b < 128 and not chr(b).isalnum() else b for b in range(256))
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """Consecutive slices of a text column of about SLICE_BYTES each, with their first row."""
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """Consecutive slices of a text column of about ``size`` bytes each, with their first row."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     at, done = 0, 0
     while at < len(texts):
-        upto = max(at + 1, int(np.searchsorted(ends, done + SLICE_BYTES, side="right")))
+        upto = max(at + 1, int(np.searchsorted(ends, done + size, side="right")))
         yield at, texts.slice(at, upto - at)
         done, at = int(ends[upto - 1]), upto
 
