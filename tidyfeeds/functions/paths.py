@@ -113,12 +113,23 @@ def name_starts_with(path: Column | str, stem: str | Column) -> Column:
 
 
 def source_segment(path: Column | str) -> Column:
-    """The SOURCE segment of a ``YYYY/MM/SOURCE/...`` path; null otherwise."""
+    """The SOURCE segment of a ``YYYY/MM/SOURCE/...`` path; null otherwise.
+
+    A mark and ``//`` may stand before the path (see ``marked_path``).
+    """
     return F.nullif(
-        F.regexp_extract(as_col(path), r"^[0-9]{4}/[0-9]{2}/([^/]+)/", 1), F.lit("")
+        F.regexp_extract(as_col(path), r"^(?:[^/]*//)?[0-9]{4}/[0-9]{2}/([^/]+)/", 1), F.lit("")
     )
 
 
+def marked_path(mark: Column, path: Column | str) -> Column:
+    """A path that tells files apart that were landed under the same one.
+
+    Its provenance and file name are those of ``path``.
+    """
+    return F.concat(mark, F.lit("//"), as_col(path))
+
+
 def extension(path: Column | str) -> Column:
     """Text after the last dot of the file name (case kept); '' when none."""
     name = file_name(path)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyfeeds.functions.dates import MONTHS, month_bounds, month_number, row_period
-from tidyfeeds.functions.paths import ALL_LAYOUTS
+from tidyfeeds.functions.paths import ALL_LAYOUTS, LAYOUTS
 from tidyfeeds.functions.numbers import parse_amount, parse_count, parse_decimal, parse_grouped_count
 from tidyfeeds.functions.text import (
     first_part,
@@ -746,5 +746,12 @@ FEEDS: dict[str, Callable[..., DataFrame]] = {
     "segment_sales": feed_segment_sales,
 }
 
+
+
+def path_layouts(spec: str) -> tuple:
+    """The path layouts that the files of a conversion may have."""
+    return BTS_DB1B.layouts if spec == "bts_db1b" else LAYOUTS
+
+
 # Feeds whose rows are fact rows (the others return their own columns).
 FACT_FEEDS = tuple(k for k in FEEDS if k not in ("anac_totals_2015", "dgca", "segment_sales"))

@@ -127,3 +127,14 @@ def of_deliveries(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     keys = ["path", "delivered_at"]
     blocks = lines.select(*keys, block_of("line_no").alias("_part")).distinct().join(deliveries.select(keys), keys, "left_semi")
     return lines.withColumn("_part", block_of("line_no")).join(blocks, [*keys, "_part"], "left_semi").drop("_part")
+
+
+def of_files(lines: DataFrame, rule: Column, layouts=LAYOUTS) -> DataFrame:
+    """The lines of files whose provenance, by ``layouts``, meets ``rule``.
+
+    Paths are parsed once per block of a file, and a null result leaves the
+    file out.
+    """
+    blocks = with_path_fields(lines.select("path", block_of("line_no").alias("_part")).distinct(), layouts)
+    return (lines.withColumn("_part", block_of("line_no"))
+            .join(blocks.filter(rule).select("path", "_part"), ["path", "_part"], "left_semi").drop("_part"))
