@@ -73,7 +73,7 @@ def _text_of(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{_NS_MAIN}t"))
 
 
-def _sheet_list(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
+def sheet_list(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
     """(name, part path) of every sheet in workbook order."""
     try:
         workbook = ET.fromstring(zf.read("xl/workbook.xml"))
@@ -98,7 +98,7 @@ def _sheet_list(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
     return sheets
 
 
-def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
+def shared_strings(zf: zipfile.ZipFile) -> list[str]:
     try:
         data = zf.read("xl/sharedStrings.xml")
     except KeyError:
@@ -160,14 +160,14 @@ def decode_workbook(content: bytes, pattern: str | None = None):
     except (zipfile.BadZipFile, ValueError) as exc:
         raise WorkbookError(f"not a workbook: {exc}") from exc
     with zf:
-        sheets = _sheet_list(zf)
+        sheets = sheet_list(zf)
         chosen = list(enumerate(sheets, start=1))
         if pattern is not None:
             regex = re.compile(pattern)
             chosen = [(n, s) for n, s in chosen if regex.search(s[0])][:1]
             if not chosen:
                 raise NoMatchingSheet([name for name, _ in sheets])
-        shared = _shared_strings(zf)
+        shared = shared_strings(zf)
         for sheet_no, (name, part) in chosen:
             for row_no, tokens in sheet_rows(zf, part, shared):
                 yield name, sheet_no, row_no, tokens
