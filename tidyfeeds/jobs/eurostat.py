@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyfeeds.functions.dates import month_bounds
-from tidyfeeds.functions.numbers import DECIMAL_PATTERN
 from tidyfeeds.functions.text import trim_java
 from tidyfeeds.jobs.files import decode_gzip
 from tidyfeeds.schema import conform_facts
@@ -15,6 +14,7 @@ from tidyfeeds.sources.landing import block_of
 
 MONTH = r"^([0-9]{4})M([0-9]{2})$"
 MISSING = ("", ":")
+PLAIN_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
 
 def month_cells(lines: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def pair_facts(cells: DataFrame) -> DataFrame:
     start, end = month_bounds(*[F.regexp_extract("months", MONTH, i).try_cast("int") for i in (1, 2)])
     unit = trim_java(F.get(label, 0))
     names = ("origin_country_iata", "origin_airport_icao", "destination_country_iata", "destination_airport_icao")
-    facts = cells.where(F.col("cell").rlike(DECIMAL_PATTERN)).withColumns({
+    facts = cells.where(F.col("cell").rlike(PLAIN_NUMBER)).withColumns({
         "fullname": F.col("path"), "paxtype": F.lit("airportpair"), "paxsource": F.lit("Eurostat"),
         "metric": F.when(unit == "PAS", "pax"), "unit": unit, "measure": trim_java(F.get(label, 1)),
         "valid_from": start, "valid_to": end, "tottot": F.col("cell").try_cast("double"),
@@ -54,7 +54,7 @@ def pair_facts(cells: DataFrame) -> DataFrame:
 
 def bad_cells(cells: DataFrame) -> DataFrame:
     """Cells that are neither a number nor a sign for a missing one."""
-    return cells.where(~F.col("cell").rlike(DECIMAL_PATTERN)).select("path", "line_no", F.col("months").alias("month"), F.col("cell").alias("raw"))
+    return cells.where(~F.col("cell").rlike(PLAIN_NUMBER)).select("path", "line_no", F.col("months").alias("month"), F.col("cell").alias("raw"))
 
 
 def feed_eurostat_pairs(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ the latest delivery of each path, each repeated line once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidyfeeds.functions.dates import month_bounds, quarter_bounds, year_bounds
@@ -21,7 +21,7 @@ from tidyfeeds.operators.ordered import number_lines as number_op
 from tidyfeeds.operators.ordered import stop_at_marker as stop_op
 from tidyfeeds.plans.feeds import BTRE_DOMESTIC
 from tidyfeeds.session import scratch_path
-from tidyfeeds.sources.landing import report_lines, with_path_fields
+from tidyfeeds.sources.landing import block_of, report_lines, with_path_fields
 
 # Days after the end of the capture month from which a delivery counts as late.
 LATE_AFTER_DAYS = 60
@@ -336,3 +336,50 @@ kept AS (SELECT path, line_no, text FROM cur
 stops AS (SELECT path, min(line_no) AS stop FROM kept WHERE contains(text, 'Total domestic network') GROUP BY path)
 SELECT k.path, k.line_no, k.text FROM kept k LEFT JOIN stops s ON k.path = s.path
 WHERE s.stop IS NULL OR k.line_no < s.stop"""
+
+
+def delivery_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What the latest delivery of a path changed against the one before it, by line number.
+
+    Paths delivered once are left out; identical deliveries stay, with zeros.
+    """
+    return changed_lines(report_lines(spark, root))
+
+
+def changed_lines(lines: DataFrame) -> DataFrame:
+    """``delivery_changes`` of any table of report lines."""
+    stamps = lines.select("path", "delivered_at", block_of("line_no").alias("_block")).distinct()
+    newest_first = Window.partitionBy("path").orderBy(F.desc("delivered_at"))
+    pairs = (stamps.select("path", "delivered_at").distinct()
+             .select("path", F.col("delivered_at").alias("previous"), F.lag("delivered_at").over(newest_first).alias("latest"),
+                     F.row_number().over(newest_first).alias("n")).where("n = 2").drop("n"))
+    # Deliveries meet the lines block by block, so a large file is spread over many tasks.
+    blocks = stamps.select("path", "_block").distinct().join(pairs, "path")
+    rows = lines.withColumn("_block", block_of("line_no")).join(blocks, ["path", "_block"]).where("delivered_at >= previous")
+    line = F.struct("text", "sheet")
+    both = rows.groupBy("path", "_block", "line_no", "previous", "latest").agg(
+        F.max(F.when(F.col("delivered_at") == F.col("previous"), line)).alias("old"),
+        F.max(F.when(F.col("delivered_at") == F.col("latest"), line)).alias("new"))
+    same = F.col("old").eqNullSafe(F.col("new"))
+    kinds = {"added": F.col("old").isNull(), "removed": F.col("new").isNull(),
+             "changed": F.col("old").isNotNull() & F.col("new").isNotNull() & ~same, "unchanged": same}
+    return both.groupBy("path", "previous", "latest").agg(*[F.count_if(rule).alias(name) for name, rule in kinds.items()])
+
+
+# Reference SQL (DuckDB dialect) of ``delivery_changes``.
+DELIVERY_CHANGES_SQL = """
+WITH stamps AS (SELECT DISTINCT path, delivered_at FROM report_lines),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY delivered_at DESC) AS n FROM stamps),
+pairs AS (SELECT a.path, b.delivered_at AS previous, a.delivered_at AS latest
+          FROM ranked a JOIN ranked b ON a.path = b.path AND a.n = 1 AND b.n = 2),
+lines AS (SELECT DISTINCT path, delivered_at, line_no, text, sheet FROM report_lines),
+olds AS (SELECT l.* FROM lines l JOIN pairs p ON l.path = p.path AND l.delivered_at = p.previous),
+news AS (SELECT l.* FROM lines l JOIN pairs p ON l.path = p.path AND l.delivered_at = p.latest),
+both_sides AS (
+  SELECT coalesce(o.path, n.path) AS path, o.path IS NULL AS is_added, n.path IS NULL AS is_removed,
+         o.text IS NOT DISTINCT FROM n.text AND o.sheet IS NOT DISTINCT FROM n.sheet AS is_same
+  FROM olds o FULL JOIN news n ON o.path = n.path AND o.line_no = n.line_no)
+SELECT p.path, p.previous, p.latest, count(*) FILTER (is_added) AS added, count(*) FILTER (is_removed) AS removed,
+       count(*) FILTER (NOT is_added AND NOT is_removed AND NOT is_same) AS changed,
+       count(*) FILTER (NOT is_added AND NOT is_removed AND is_same) AS unchanged
+FROM pairs p JOIN both_sides b ON p.path = b.path GROUP BY ALL"""
