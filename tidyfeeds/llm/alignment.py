@@ -34,6 +34,7 @@ BYTE_RANKS = "byte_bpe_50k.tiktoken"  # the ids and merges of byte_bpe_50k.json
 PIECES = "piece_bpe_32k.model"
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BLOCK_BYTES = 16 << 20  # text that is scored with one list of link counts
+SLICE_BYTES = 8 << 20  # text whose distinct words are encoded at a time
 WORD_START = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
 UNEVEN_SPACE = re.compile(r"\s | $")
 COUNTS = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
@@ -78,19 +79,21 @@ def _next_shared(at: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return at
 
 
-def shared_cuts(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def shared_cuts(a: np.ndarray, b: np.ndarray, known: np.ndarray | None = None) -> np.ndarray:
     """The ends that two ascending lists of token ends share; the last ends are equal.
 
     From the middle token of an interval, a bisect in either list in turn
     finds the nearest common end, first to the right and then to the left.
     The interval is cut there and both halves go on; one without a common end
     inside stays whole.  All intervals of a level are searched at once.
+    ``known`` are common ends to begin with, the last one included.
     """
     if not len(a):
         return a
     last = int(a[-1])
     back_a, back_b = last - np.append(0, a)[::-1], last - np.append(0, b)[::-1]  # the same, seen from the end
-    low, high, cuts = np.zeros(1, np.int64), np.array([last]), [np.array([last])]
+    high = np.array([last]) if known is None else known
+    low, cuts = np.append(0, high[:-1]), [high]
     while len(low):
         first, end = np.searchsorted(a, low, side="right"), np.searchsorted(a, high)
         several = end > first
@@ -106,6 +109,11 @@ def shared_cuts(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(cuts))
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.flatnonzero(np.diff(values, prepend=-1))]
+
+
 def _spread(counts: np.ndarray) -> np.ndarray:
     """0, 1, ... for each count, one after the other."""
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -122,8 +130,8 @@ class Words(NamedTuple):
     times: np.ndarray
 
 
-def align_words(words: list[str], tokenizers: Tokenizers) -> Words:
-    """Encode and align distinct words."""
+def align_words(words: list[str], tokenizers: Tokenizers, with_groups: bool = True) -> Words:
+    """Encode and align distinct words; ``groups`` stay empty unless asked for."""
     a_lists = [tokenizers.bytes_bpe.encode_ordinary(" " + word) for word in words]
     b_lists = tokenizers.pieces.encode(words, num_threads=1)
     a_bytes, b_bytes = tokenizers.a_bytes, tokenizers.b_bytes
@@ -134,7 +142,8 @@ def align_words(words: list[str], tokenizers: Tokenizers) -> Words:
         ids = np.array([i for k in kept for i in lists[k]], np.int64)
         ends.append(np.cumsum(np.array([len(x) for x in token_bytes], np.int64)[ids]))
         sides.append((ids, np.repeat(kept, [len(lists[k]) for k in kept])))
-    cuts = shared_cuts(*ends)
+    owner = sides[0][1]
+    cuts = shared_cuts(*ends, ends[0][np.flatnonzero(np.diff(owner, append=-1))])  # every word is cut at its end
     groups = [np.searchsorted(cuts, end) for end in ends]
     sizes = [np.bincount(group, minlength=len(cuts)) for group in groups]
     group_word = np.zeros(len(cuts), np.int64)
@@ -143,13 +152,13 @@ def align_words(words: list[str], tokenizers: Tokenizers) -> Words:
     numbers = np.zeros((4, len(words)), np.int64)
     numbers[0], numbers[1] = (np.bincount(owner, minlength=len(words)) for _, owner in sides)
     numbers[2] = np.bincount(group_word, minlength=len(words))
-    np.add.at(numbers[3], group_word, sizes[0] * sizes[1])
+    numbers[3] = np.bincount(group_word, sizes[0] * sizes[1], len(words))
 
     texts = [""] * len(words)
-    names = [np.char.mod("%d", ids).tolist() for ids, _ in sides]
+    names = [list(map(str, ids.tolist())) for ids, _ in sides] if with_groups else []
     a_at = b_at = 0
     parts: list[str] = []
-    for k, (word, n_a, n_b) in enumerate(zip(group_word.tolist(), sizes[0].tolist(), sizes[1].tolist(), strict=True)):
+    for k, (word, n_a, n_b) in enumerate(zip(group_word.tolist(), sizes[0].tolist(), sizes[1].tolist(), strict=True) if with_groups else ()):
         parts.append(f"{','.join(names[0][a_at : a_at + n_a])}|{','.join(names[1][b_at : b_at + n_b])}")
         a_at, b_at = a_at + n_a, b_at + n_b
         if k + 1 == len(cuts) or group_word[k + 1] != word:
@@ -169,7 +178,7 @@ def _counted(group: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys >> 32, keys & 0xFFFFFFFF, times
 
 
-def _aligned(texts: pa.Array, tokenizers: Tokenizers) -> tuple[Words, np.ndarray, np.ndarray]:
+def _aligned(texts: pa.Array, tokenizers: Tokenizers, with_groups: bool = True) -> tuple[Words, np.ndarray, np.ndarray]:
     """The distinct words of some texts, the word at every place, and the text at every place."""
     known: dict[str, int] = {}
     places, sizes = [], []
@@ -178,7 +187,7 @@ def _aligned(texts: pa.Array, tokenizers: Tokenizers) -> tuple[Words, np.ndarray
         sizes.append(len(words))
         places += [known.setdefault(word, len(known)) for word in words]
     place, text_at = np.array(places, np.int64), np.repeat(np.arange(len(sizes)), sizes)
-    words = align_words(list(known), tokenizers)
+    words = align_words(list(known), tokenizers, with_groups)
     bad = np.zeros(len(sizes), bool)
     bad[text_at[~words.good[place]]] = True  # a text with a word that doesn't come back has no tokens
     return words, place[~bad[text_at]], text_at[~bad[text_at]]
@@ -188,10 +197,10 @@ def _documents_with(words: Words, place: np.ndarray, text_at: np.ndarray) -> tup
     """The pairs linked in some texts, and in how many of them."""
     pairs, number = np.unique(words.pair, return_inverse=True)
     first, size = np.searchsorted(words.owner, np.arange(len(words.good))), np.bincount(words.owner, minlength=len(words.good))
-    held = np.unique(text_at << 32 | place)
+    held = _distinct(text_at << 32 | place)
     text, word = held >> 32, held & 0xFFFFFFFF
     repeat = size[word]
-    linked = np.unique(np.repeat(text, repeat) << 32 | number[np.repeat(first[word], repeat) + _spread(repeat)])
+    linked = _distinct(np.repeat(text, repeat) << 32 | number[np.repeat(first[word], repeat) + _spread(repeat)])
     return pairs, np.bincount(linked & 0xFFFFFFFF, minlength=len(pairs))
 
 
@@ -204,7 +213,7 @@ def _block_links(blocks: DataFrame, paths: tuple[str, str]) -> DataFrame:
     """For each block, the pairs linked in it and in how many of its documents."""
 
     def count(table: pa.Table) -> pa.Table:
-        found = [_documents_with(*_aligned(part, load_tokenizers(*paths))) for _, part in text_slices(table["text"].combine_chunks())]
+        found = [_documents_with(*_aligned(part, load_tokenizers(*paths), with_groups=False)) for _, part in text_slices(table["text"].combine_chunks(), SLICE_BYTES)]
         pairs, at = np.unique(np.concatenate([p for p, _ in found]), return_inverse=True)
         n = np.bincount(at, np.concatenate([n for _, n in found]), len(pairs)).astype(np.int64)
         keep = n > 0
@@ -262,18 +271,16 @@ def align_documents(docs: DataFrame, paths: tuple[str, str] | None = None) -> Da
         pairs, n_docs = pairs[order], counts["n_docs"].to_numpy()[order]
         best = counts["best"].to_numpy(zero_copy_only=False)[order].astype(np.int64)
         rows = []
-        for first, part in text_slices(table["text"].combine_chunks()):
+        for first, part in text_slices(table["text"].combine_chunks(), SLICE_BYTES):
             words, place, text_at = _aligned(part, load_tokenizers(*paths))
             # Words only in texts without tokens hold pairs that aren't counted.
             at = np.minimum(np.searchsorted(pairs, words.pair), max(len(pairs) - 1, 0))
             sums = np.zeros((6, len(words.good)), np.int64)
             sums[:4] = words.numbers
             if len(pairs):
-                np.add.at(sums[4], words.owner, words.times * best[at])
-                np.add.at(sums[5], words.owner, words.times * n_docs[at])
-            totals = np.zeros((6, len(part)), np.int64)
-            for total, values in zip(totals, sums, strict=True):
-                np.add.at(total, text_at, values[place])
+                sums[4] = np.bincount(words.owner, words.times * best[at], len(words.good))
+                sums[5] = np.bincount(words.owner, words.times * n_docs[at], len(words.good))
+            totals = [np.bincount(text_at, values[place], len(part)).astype(np.int64) for values in sums]
             bounds, names = np.searchsorted(text_at, np.arange(len(part) + 1)), words.groups
             groups = [";".join([names[w] for w in place[i:j].tolist()]) for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
             rows.append(pa.table([table["doc_id"].slice(first, len(part)), *totals, pa.array(groups, pa.string())], [c.split()[0] for c in COUNTS.split(", ")]))
