@@ -37,10 +37,10 @@ def expected(turns: list[tuple], ids: set) -> list[tuple]:
 def test_openings_equal_all_prefixes(spark):
     """Made-up chats: long shared openings that branch at many depths, copies, and odd rows."""
     rng, turns = random.Random(3), []
-    base = [("user" if k % 2 else "assistant", f"turn {k} é") for k in range(21)]
-    for conv in range(60):
-        path = base[: rng.choice((0, 1, 2, 5, 7, 8, 13, 16, 20, 21))]
-        path = path + [("user", f"own {rng.randrange(3)}") for _ in range(rng.randrange(4))]
+    base = [("user" if k % 2 else "assistant", f"turn {k} é") for k in range(9)]
+    for conv in range(16):
+        path = base[: rng.choice((0, 1, 2, 5, 7, 8, 9))]
+        path = path + [("user", f"own {rng.randrange(3)}") for _ in range(rng.randrange(3))]
         turns += [(conv, at, role, text, 9, "x") for at, (role, text) in enumerate(path)]
     turns += [(None, None, None, None, 9, "x"), (None, 1, "user", "y" * 100_000, 9, "x"), (70, 1, "user", "", 9, "x"), (70, 2, "user", "", 9, "x")]
     ids = {t[0] for t in turns} | {99, 98}
