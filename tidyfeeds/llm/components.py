@@ -23,6 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     knows, until only stars are left; the number of rounds grows with the
     logarithm of the longest path.  A node with very many neighbours is only
     ever reduced to its minimum and joined back, so Spark can split its rows.
+    Neither side of these joins is broadcast, as both grow with the graph.
     Nulls and self-links join nothing.
     """
     checkpoint_dir(edges.sparkSession)
@@ -36,11 +37,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         tasks = 1 + now[0] // LINKS_PER_TASK
         stars = stars.coalesce(tasks)
         both = stars.union(stars.select("b", "a"))
-        larger = both.join(_smallest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        larger = both.join(_smallest(both).hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         down = larger.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").coalesce(tasks).distinct()
         low = _smallest(down)
         stars = (
-            down.join(low, "a")
+            down.join(low.hint("merge"), "a")
             .select(F.col("b").alias("a"), F.col("low").alias("b"))
             .union(low.select("a", F.col("low").alias("b")))
             .where("a <> b")
