@@ -5,11 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyfeeds.session import checkpoint_dir
+from tidyfeeds.session import checkpoint_dir, scratch_path
 
 LINKS_PER_TASK = 200_000  # small graphs are read by few tasks, which leave few shuffle files
 
 
+def stored(table: DataFrame) -> DataFrame:
+    """``table`` written to the shared folder and read again, for tables that every round of a loop joins anew.
+
+    A checkpoint keeps the size that Spark estimated for its plan.  Joins
+    multiply such sizes, so after some rounds the number alone fills memory.
+    """
+    path = scratch_path(table.sparkSession, "round")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def _smallest(edges: DataFrame) -> DataFrame:
     """For each ``a``, the smallest of it and its neighbours ``b``, as ``low``."""
     return edges.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
@@ -27,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nulls and self-links join nothing.
     """
     checkpoint_dir(edges.sparkSession)
-    stars = edges.where("a IS NOT NULL AND b IS NOT NULL AND a <> b").select("a", "b").distinct().checkpoint()
+    stars = edges.where("a IS NOT NULL AND b IS NOT NULL AND a <> b").select("a", "b").distinct().transform(stored)
     state = None
     while True:
         now = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.hash("a", "b").cast("long"))).first()
@@ -48,7 +59,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .coalesce(tasks)
             .distinct()
             .coalesce(tasks)
-            .checkpoint()
+            .transform(stored)
         )
     roots = stars.select(F.col("b").alias("node")).distinct().select("node", F.col("node").alias("component"))
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)

@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyfeeds.llm.components import stored
 from tidyfeeds.session import checkpoint_dir
 
 ROOT = b"\0" * 16  # the hash of no turns
@@ -102,9 +103,9 @@ def build_trie(paths: DataFrame) -> DataFrame:
     spark = paths.sparkSession
     checkpoint_dir(spark)
     nodes = _with_handles(spark.createDataFrame([], NODES))
-    waiting = paths.where("size(path) > 1").selectExpr("end", "path", "0 AS low").checkpoint()
+    waiting = paths.where("size(path) > 1").selectExpr("end", "path", "0 AS low").transform(stored)
     while longest := waiting.agg(F.max(F.expr("size(path) - low"))).first()[0]:
-        found = _leave_trie(waiting, nodes, longest).checkpoint()
+        found = _leave_trie(waiting, nodes, longest).transform(stored)
         cuts = found.where("split IS NOT NULL").groupBy("split").agg(F.collect_set("out").alias("cuts"))  # no more than the edge has steps
         cut = nodes.withColumn("split", F.expr("edge[depth - top].key")).join(cuts, "split", "left")
         cut = cut.withColumn("ends", F.expr("array_sort(concat(coalesce(cuts, array()), array(depth)))"))
@@ -114,8 +115,8 @@ def build_trie(paths: DataFrame) -> DataFrame:
         chosen = going_on.groupBy("next").agg(F.min("end").alias("end"))
         new = going_on.join(chosen, ["next", "end"], "left_semi")
         new = new.selectExpr("out AS top", "size(path) - 1 AS depth", "slice(path, out + 1, size(path) - out) AS edge")
-        nodes = _with_handles(pieces.union(new)).checkpoint()
-        waiting = going_on.join(chosen, ["next", "end"], "left_anti").select("end", "path", "low").checkpoint()
+        nodes = _with_handles(pieces.union(new)).transform(stored)
+        waiting = going_on.join(chosen, ["next", "end"], "left_anti").select("end", "path", "low").transform(stored)
     return nodes
 
 
@@ -125,14 +126,14 @@ def _subtree_totals(tree: DataFrame) -> DataFrame:
     Every round doubles the number of levels that a node has taken in.
     """
     sums = [c for c in tree.columns if c not in ("key", "up", "low")]
-    tree = tree.checkpoint()
+    tree = tree.transform(stored)
     while not tree.where("up IS NOT NULL").isEmpty():
         hanging = tree.where("up IS NOT NULL")
         below = hanging.groupBy("up").agg(F.min("low").alias("_low"), *[F.sum(c).alias(f"_{c}") for c in sums])
         higher = hanging.select("key", "up").join(tree.select(F.col("key").alias("up"), F.col("up").alias("higher")), "up").select("key", "higher")
         both = tree.drop("up").join(below.withColumnRenamed("up", "key"), "key", "left").join(higher, "key", "left")
         totals = [(F.col(c) + F.coalesce(f"_{c}", F.lit(0))).alias(c) for c in sums]
-        tree = both.select("key", F.col("higher").alias("up"), F.least("low", "_low").alias("low"), *totals).checkpoint()
+        tree = both.select("key", F.col("higher").alias("up"), F.least("low", "_low").alias("low"), *totals).transform(stored)
     return tree.drop("up")
 
 
