@@ -6,6 +6,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +55,34 @@ def test_pairs_in_a_large_family_are_linked(spark, monkeypatch):
     assert [row["doc_id"] for row in classes if row["class_id"] != row["doc_id"] // 2 * 2] == []
 
 
+def test_edited_copies_without_their_original_are_soon_told_apart(spark, monkeypatch):
+    """Some copies are edited too much to be similar to any other one."""
+    weights = np.ones(1 << near_duplicates.CELL_BITS)
+    monkeypatch.setattr(near_duplicates, "shingle_weights", lambda docs: weights)
+    rng, rounds, compared = random.Random(3), [], near_duplicates._compared
+
+    def counted(*args):
+        rounds.append(args)
+        assert len(rounds) <= 6
+        return compared(*args)
+
+    monkeypatch.setattr(near_duplicates, "_compared", counted)
+    base, texts = _words(rng, 300), []
+    for copy in range(60):
+        text = list(base)
+        for at in rng.sample(range(300), 3 + copy % 6):
+            text[at] = "edited" + str(rng.random())
+        texts.append(" ".join(text))
+    expected = list(range(60))
+    for a, b in itertools.combinations(range(60), 2):
+        if near_duplicates.compare(pa.array([texts[a]]), pa.array([texts[b]]), weights)[0][0] >= near_duplicates.SIMILARITY:
+            low, high = sorted((expected[a], expected[b]))
+            expected = [low if x == high else x for x in expected]
+    classes = near_duplicates.group_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(set(expected)) > 5
+    assert [row["class_id"] for row in sorted(classes)] == expected
+
+
 def test_one_document_of_each_class_stays(docs):
     kept = near_duplicates.drop_copies(docs)
     assert kept.columns == docs.columns
