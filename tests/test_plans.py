@@ -133,3 +133,14 @@ def test_refresh_replaces_exactly_the_covered_months(spark, data_dir, tmp_path):
     after = ingest.refresh_partition(spark, empty, "bts_t100", months[:1], table)
     assert normalized(after.collect()) == normalized([r for r in first if str(r.capture_date) != months[0]])
     assert ingest.refresh_partition(spark, empty, "bts_t100", table=table).count() == 0
+
+
+def test_deliveries_of_many_days_come_in_few_index_files(spark, tmp_path):
+    """A micro-batch plans all conversions, so their number must not grow with the days."""
+    days = spark.range(200).selectExpr(
+        "concat('a/file', id) AS path", "timestamp'2014-01-01' + make_dt_interval(cast(id AS int)) AS delivered_at",
+        "cast(null AS string) AS sheet", "1L AS line_no", "'x' AS text")
+    incremental.stage_deliveries(days, str(tmp_path))
+    index = spark.read.parquet(f"{tmp_path}/deliveries")
+    assert index.select("delivery_day").distinct().count() == 200
+    assert len(index.inputFiles()) <= 4
