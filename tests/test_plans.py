@@ -39,6 +39,13 @@ def test_fan_out_scans_the_lines_once(spark, data_dir):
     assert "Union" not in plan
 
 
+def test_paths_are_parsed_once_per_delivery(spark, data_dir):
+    plan = lines.late_deliveries(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    _, _, below = plan[plan.index("Aggregate") :].partition("\n")
+    assert "RLIKE" in plan
+    assert "RLIKE" not in below, "a filter on the path's fields runs on every line"
+
+
 @pytest.fixture(scope="module")
 def batch_facts(spark, data_dir, tmp_path_factory):
     out = str(tmp_path_factory.mktemp("landing"))
