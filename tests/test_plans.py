@@ -46,6 +46,33 @@ def test_paths_are_parsed_once_per_delivery(spark, data_dir):
     assert "RLIKE" not in below, "a filter on the path's fields runs on every line"
 
 
+@pytest.fixture
+def two_publishers(spark, tmp_path) -> str:
+    """Landing tables with one file of each of two publishers, made up for the test."""
+    paths = ["2014/02/DHMI/2014/01/yolcu.csv", "2014/02/KAC/2014/01/routes.csv"]
+    rows = [(path, None, 1, "a,b,c,1,2,3,4") for path in paths]
+    table = spark.createDataFrame(rows, "path string, sheet string, line_no long, text string")
+    table.withColumn("delivered_at", F.timestamp_seconds(F.lit(1_400_000_000))).write.parquet(f"{tmp_path}/report_lines.parquet")
+    entries = [(1, "DHMI", "yolcu", "dhmi", None, "airports"), (2, "KAC", "routes", "kac", None, "citypairs")]
+    manifest = "entry_no int, source_code string, file_stem string, spec string, sheet_pattern string, target string"
+    spark.createDataFrame(entries, manifest).write.parquet(f"{tmp_path}/feed_manifest.parquet")
+    return str(tmp_path)
+
+
+def test_runs_of_some_entries_stage_only_their_publishers(spark, two_publishers, monkeypatch):
+    staged, stage = [], ingest.stage_entry_lines
+
+    def recorded(spark, table, *args):
+        staged.append([r.path.split("/")[2] for r in table.select("path").distinct().collect()])
+        return stage(spark, table, *args)
+
+    monkeypatch.setattr(ingest, "stage_entry_lines", recorded)
+    ingest.backfill_periods(spark, two_publishers, "dhmi")
+    ingest.refresh_partition(spark, two_publishers, "dhmi")
+    ingest.union_feeds(spark, two_publishers, "citypairs")
+    assert staged == [["DHMI"], ["DHMI"], ["KAC"]]
+
+
 @pytest.fixture(scope="module")
 def batch_facts(spark, data_dir, tmp_path_factory):
     out = str(tmp_path_factory.mktemp("landing"))
