@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import normalized
 from tidyfeeds.jobs import feeds, ingest, lines
+from tidyfeeds.jobs.common import staged_current_lines
 from tidyfeeds.streaming import incremental
 
 TEXT_FEEDS = ("feed_aci", "feed_bts_t100", "feed_bts_db1b", "feed_mx_city_pairs", "feed_kac", "feed_dhmi")
@@ -73,6 +74,12 @@ def test_runs_of_some_entries_stage_only_their_publishers(spark, two_publishers,
     assert staged == [["DHMI"], ["DHMI"], ["KAC"]]
 
 
+def test_feeds_read_only_their_publisher_of_staged_lines(spark, two_publishers):
+    rows = ingest.fd.FEEDS["dhmi"](staged_current_lines(spark, two_publishers), current=True)
+    filters = re.findall(r"PartitionFilters: \[(.*?)\]", plan_text(rows))
+    assert filters and all("DHMI" in f for f in filters)
+
+
 @pytest.fixture(scope="module")
 def batch_facts(spark, data_dir, tmp_path_factory):
     out = str(tmp_path_factory.mktemp("landing"))
