@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidyfeeds.functions import dates, numbers, paths, text
+from tidyfeeds.functions.text import trim_java
+from tidyfeeds.jobs.ingest import _parser, _plain_figure
 
 
 def one(spark, expr, value, schema="v string"):
@@ -108,3 +110,20 @@ def test_stem_matching_normalizes_spaces_and_plus(spark):
     df = spark.createDataFrame([("2014/10/DB1B/2014/Q3/db1b market+x.csv",)], "v string")
     assert df.select(paths.name_starts_with("v", "db1b_market_x").alias("x")).first().x is True
     assert df.select(paths.source_segment("v").alias("x")).first().x == "DB1B"
+
+
+def test_trim_removes_exactly_java_whitespace(spark):
+    """U+0085 and no-break spaces are none, and stop the trim where they stand."""
+    spaces = [chr(i) for i in range(1, 0x3100) if chr(i).isspace() and i not in (0x85, 0xA0, 0x2007, 0x202F)]
+    texts = {"a \x85": "a \x85", "\xa0 a": "\xa0 a", "".join(spaces) + "a b" + "".join(spaces): "a b", " \x1f": "", "": "", None: None}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(trim_java("t")).collect()] == list(texts.values())
+
+
+def test_figures_taken_as_plain_all_parse(spark):
+    raws = ["", "0", "12", "1.234", "1,234", "1 234", "1,", ",", ".", " ", "n/a", "12x", "-5", "..", "123456789012345", "9" * 30]
+    df = spark.createDataFrame([(r,) for r in raws], "raw string")
+    for kind, thousands in (("count", None), ("count", " "), ("count", ","), ("count", "."), ("decimal", None), ("decimal", " "), ("grouped", None)):
+        plain = df.where(F.col("raw").rlike(_plain_figure(kind, thousands)) & (F.col("raw") != ""))
+        parsed = [r[0] for r in plain.select(_parser(kind, F.col("raw"), thousands)).collect()]
+        assert len(parsed) > 2 and None not in parsed
